@@ -6,9 +6,14 @@ the ``TEST_DATA_DIR`` environment variable.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
+import time
+
+os.environ["TZ"] = "UTC"
+time.tzset()
 
 import pytest
 from pyspark.sql import SparkSession
@@ -45,6 +50,8 @@ def tmp_out(tmp_path):
 
 
 def normalise(value):
+    if isinstance(value, dt.datetime) and value.tzinfo is not None:
+        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
