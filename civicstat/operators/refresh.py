@@ -55,6 +55,36 @@ def store_counts(lines: DataFrame) -> DataFrame:
     return _unpivot_counts(fine)
 
 
+def clean_store_counts(clean: DataFrame) -> DataFrame:
+    """Year, type, status and trend counts from clean records, one pass.
+
+    A record with an empty complaint date counts as ``Unknown`` under every
+    kind; otherwise the year is the date's four-digit year, the type is the
+    complaint type, the status follows the resolution text and the trend
+    key is ``year#type``.
+    """
+    dated = F.col("complaint_date") != ""
+    year = F.substring("complaint_date", 7, 4)
+    unknown = F.lit(UNKNOWN)
+    keyed = clean.select(
+        F.when(dated, year).otherwise(unknown).alias("year"),
+        F.when(dated, F.col("complaint_type")).otherwise(unknown).alias("type"),
+        F.when(~dated, unknown)
+        .when(F.col("resolution") == "", F.lit("Unresolved"))
+        .otherwise(F.lit("Resolved"))
+        .alias("status"),
+        F.when(dated, F.concat(year, F.lit("#"), F.col("complaint_type"))).otherwise(unknown).alias("trend"),
+    )
+    fine = keyed.groupBy(*KINDS).agg(F.count(F.lit(1)).alias("n"))
+    return _unpivot_counts(fine)
+
+
+def refresh_metrics_from_clean(clean: DataFrame, store: DataFrame, written_at: Column | None = None) -> DataFrame:
+    """The whole store after upserting counts computed from clean records."""
+    ts = written_at if written_at is not None else F.current_timestamp()
+    return upsert_metrics(store, shape_counts(clean_store_counts(clean), ts))
+
+
 def shape_counts(
     counts: DataFrame, written_at: Column, value: Column | None = None, keep: tuple[str, ...] = ()
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from civicstat.operators import charts, metrics, refresh
+from civicstat.sources.clean import clean_records
 from civicstat.sources.tables import complaint_lines, metrics_snapshot, report_tuples
 
 
@@ -49,6 +50,11 @@ def refresh_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.refresh_metrics(_lines(spark, tables_dir), _store(spark, tables_dir))
 
 
+def refresh_metrics_from_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    clean = clean_records(complaint_lines(spark, tables_dir))
+    return refresh.refresh_metrics_from_clean(clean, _store(spark, tables_dir))
+
+
 def refresh_metrics_via_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.refresh_metrics_via_text(_lines(spark, tables_dir), _store(spark, tables_dir))
 
