@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from civicstat.operators import analytics as A
-from civicstat.operators import approx, graph, versions
+from civicstat.operators import approx, graph, modeling, versions
 from civicstat.sources import clean as C
 from civicstat.sources.tables import complaint_lines
 
@@ -121,3 +121,13 @@ def heavy_hitter_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def address_variant_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.address_variant_groups(_clean(spark, tables_dir))
+
+
+def resolution_days_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted days to resolution for open complaints, from a model trained on resolved ones."""
+    return modeling.resolution_days_model(versions.latest_complaint_versions(_clean(spark, tables_dir)))
+
+
+def complaint_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next year's complaint count per type from its yearly trend."""
+    return modeling.complaint_volume_forecast(_clean(spark, tables_dir))
