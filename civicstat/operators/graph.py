@@ -14,12 +14,12 @@ and 2-3 repeat until no label changes.  The final label is the smallest
 address of the component in binary order.  Each step is a ``groupBy(min)``
 (combined partially, so a huge group costs one row per task) and a join
 with one row per group or per address.  Lineage is cut with ``checkpoint()``
-after every round, which needs ``spark.checkpoint.dir`` on a shared file
-system.
+after every round when ``spark.checkpoint.dir`` names a shared folder.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,17 +36,28 @@ def address_memberships(clean: DataFrame) -> DataFrame:
     return by_key.unionByName(by_id).distinct()
 
 
+def _cut(df: DataFrame) -> DataFrame:
+    """Checkpoint to the session's checkpoint folder when one is configured.
+
+    Without one the round's result is kept in executor memory and disk
+    instead; the lineage then stays, so a lost executor recomputes its part
+    from further back, with the same result.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint()
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def connected_labels(memberships: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``(address, label)`` where label is the smallest address of its component."""
-    members = memberships.checkpoint()
-    labels = members.select("address").distinct().withColumn("label", F.col("address")).checkpoint()
+    members = _cut(memberships)
+    labels = _cut(members.select("address").distinct().withColumn("label", F.col("address")))
     for _ in range(max_rounds):
         group_min = members.join(labels, "address").groupBy("group").agg(F.min("label").alias("glabel"))
-        new_labels = (
+        new_labels = _cut(
             members.join(group_min, "group")
             .groupBy("address")
             .agg(F.min("glabel").alias("label"))
-            .checkpoint()
         )
         changed = new_labels.alias("n").join(labels.alias("o"), "address").where(F.col("n.label") != F.col("o.label"))
         labels = new_labels

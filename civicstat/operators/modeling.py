@@ -7,6 +7,7 @@ leaves the executors.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
@@ -35,7 +36,7 @@ def resolution_training_rows(latest: DataFrame) -> DataFrame:
     return model_features(latest.withColumn("days", clean_days().cast("double")).where(F.col("days").isNotNull()))
 
 
-def fit_resolution_days_model(training: DataFrame, features: int = 1 << 18, reg: float = 1.0) -> PipelineModel:
+def fit_resolution_days_model(training: DataFrame, features: int = 1 << 12, reg: float = 1.0) -> PipelineModel:
     """Linear model of days over hashed categorical features plus the year.
 
     Resolution times have a long tail, so the fit uses the Huber loss: it
@@ -50,9 +51,16 @@ def fit_resolution_days_model(training: DataFrame, features: int = 1 << 18, reg:
         categoricalCols=["complaint_type", "inspector", "address_key", "year_text"],
     )
     lr = LinearRegression(
-        featuresCol="features", labelCol="days", regParam=reg, elasticNetParam=0.0, maxIter=100, loss="huber"
+        featuresCol="features", labelCol="days", regParam=reg, elasticNetParam=0.0, maxIter=20, tol=1e-4, loss="huber"
     )
-    return Pipeline(stages=[hasher, lr]).fit(training)
+    # The optimizer passes over the training rows once per iteration; keep
+    # them on the executors for the duration of the fit instead of deriving
+    # them from the raw lines again each time.
+    kept = training.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return Pipeline(stages=[hasher, lr]).fit(kept)
+    finally:
+        kept.unpersist()
 
 
 def score_open_complaints(model: PipelineModel, latest: DataFrame) -> DataFrame:

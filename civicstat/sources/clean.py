@@ -188,7 +188,11 @@ def quarantine_malformed_records(lines: DataFrame, chunk: int = DEFAULT_CHUNK) -
     ``unclosed_quote`` when the file ends inside a quoted field, else
     ``short_row`` under 14 fields, else ``too_many_fields`` over 16.
     """
-    parsed = parsed_records(lines, chunk)
+    return quarantine_parsed(parsed_records(lines, chunk))
+
+
+def quarantine_parsed(parsed: DataFrame) -> DataFrame:
+    """The malformed records among already parsed records, with the reason."""
     reason = (
         F.when(F.col("unclosed"), F.lit("unclosed_quote"))
         .when(F.col("field_count") < MIN_FIELDS, F.lit("short_row"))

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -145,14 +146,19 @@ def start_complaint_merge(
         if _applied_up_to(spark, table_root) >= batch_id + 1:
             return
         version = batch_version(batch_id)
-        # A retried batch may write its quarantine rows twice; they are
-        # identical, and read_quarantine removes the repeats.
-        C.quarantine_malformed_records(batch).write.mode("errorifexists").parquet(
-            f"{quarantine_root.rstrip('/')}/batch={version}-{uuid.uuid4().hex[:8]}"
-        )
-        incoming = C.clean_records(batch)
-        merged = versions.merge_versions(read_current(spark, table_root), incoming)
-        write_snapshot(merged, table_root, version=version)
+        # The batch's records feed two writes; parse them once.
+        parsed = C.parsed_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            # A retried batch may write its quarantine rows twice; they are
+            # identical, and read_quarantine removes the repeats.
+            C.quarantine_parsed(parsed).write.mode("errorifexists").parquet(
+                f"{quarantine_root.rstrip('/')}/batch={version}-{uuid.uuid4().hex[:8]}"
+            )
+            incoming = C.clean_fields(parsed)
+            merged = versions.merge_versions(read_current(spark, table_root), incoming)
+            write_snapshot(merged, table_root, version=version)
+        finally:
+            parsed.unpersist()
 
     return _run(lines, checkpoint, "append", merge, once)
 
