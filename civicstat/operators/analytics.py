@@ -169,3 +169,13 @@ def address_normalized_counts(clean: DataFrame) -> DataFrame:
     return per_spelling.groupBy("address_key").agg(
         F.sum("n").cast("bigint").alias("complaint_count"), F.count(F.lit(1)).alias("spellings")
     )
+
+
+def inspector_monthly_workload(clean: DataFrame) -> DataFrame:
+    """Records per inspector and calendar month of the complaint date.
+
+    Records without an inspector or a complaint date are left out.
+    """
+    rows = clean.where((F.col("inspector") != "") & (F.col("complaint_date") != ""))
+    month = F.concat(F.substring("complaint_date", 7, 4), F.lit("-"), F.substring("complaint_date", 1, 2))
+    return rows.groupBy("inspector", month.alias("month")).agg(F.count(F.lit(1)).alias("complaint_count"))

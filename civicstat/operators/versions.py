@@ -143,3 +143,24 @@ def complaint_arrival_lag(clean: DataFrame) -> DataFrame:
         F.col("f.complaint_date").alias("complaint_date"),
         F.datediff(utc_date("f.exported_at"), start).alias("lag_days"),
     )
+
+
+AGE_BANDS = ((30, "0-30"), (90, "31-90"), (365, "91-365"))
+
+
+def open_complaint_aging(latest: DataFrame, as_of: F.Column | None = None) -> DataFrame:
+    """Open latest versions per type and age band at a reference date.
+
+    The reference date defaults to the UTC day of the latest export seen,
+    computed as a scalar subquery.  Bands: ``0-30``, ``31-90``, ``91-365``,
+    ``over 365`` days, and ``undated`` when the complaint date is empty.
+    """
+    ref = as_of if as_of is not None else latest.agg(F.max(utc_date("exported_at"))).scalar()
+    open_rows = latest.where(F.col("resolution") == "")
+    start = F.when(F.col("complaint_date") != "", F.to_date("complaint_date", "MM/dd/yyyy"))
+    age = F.datediff(ref, start)
+    band = F.when(age.isNull(), F.lit("undated"))
+    for limit, name in AGE_BANDS:
+        band = band.when(age <= limit, F.lit(name))
+    band = band.otherwise(F.lit("over 365"))
+    return open_rows.groupBy("complaint_type", band.alias("age_band")).agg(F.count(F.lit(1)).alias("open_count"))

@@ -131,3 +131,13 @@ def resolution_days_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def complaint_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next year's complaint count per type from its yearly trend."""
     return modeling.complaint_volume_forecast(_clean(spark, tables_dir))
+
+
+def inspector_monthly_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per inspector and month, for staffing trends."""
+    return A.inspector_monthly_workload(_clean(spark, tables_dir))
+
+
+def open_complaint_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open complaints per type and age band at the latest export date."""
+    return versions.open_complaint_aging(versions.latest_complaint_versions(_clean(spark, tables_dir)))

@@ -136,6 +136,27 @@ def expected(name: str, df: pd.DataFrame) -> pd.DataFrame:
         cd = pd.to_datetime(first.complaint_date.where(first.complaint_date != ""), format="%m/%d/%Y")
         return pd.DataFrame({"complaint_id": first.complaint_id, "first_exported_at": first._exported_at,
                              "complaint_date": first.complaint_date, "lag_days": (exp_day - cd).dt.days})
+    if name == "inspector_monthly_workload":
+        x = d[(d.inspector != "") & (d.complaint_date != "")]
+        m = x.complaint_date.str[6:10] + "-" + x.complaint_date.str[0:2]
+        return x.assign(month=m).groupby(["inspector", "month"]).size().reset_index(name="complaint_count")
+    if name == "open_complaint_aging":
+        x = d[d.complaint_id != ""].sort_values(["_exported_at", "_export_file", "line_id"])
+        last = x.groupby("complaint_id").tail(1)
+        ref = pd.to_datetime(d._exported_at, utc=True).max().tz_localize(None).normalize()
+        o = last[last.resolution == ""]
+        start = pd.to_datetime(o.complaint_date.where(o.complaint_date != ""), format="%m/%d/%Y")
+        age = (ref - start).dt.days
+
+        def band(a):
+            if pd.isna(a):
+                return "undated"
+            for limit, name in ((30, "0-30"), (90, "31-90"), (365, "91-365")):
+                if a <= limit:
+                    return name
+            return "over 365"
+
+        return o.assign(age_band=[band(a) for a in age]).groupby(["complaint_type", "age_band"]).size().reset_index(name="open_count")
     raise KeyError(name)
 
 
@@ -145,7 +166,8 @@ NAMES = [
     "type_share_by_year", "type_year_over_year_change", "cumulative_type_counts",
     "resolution_days_median_by_type", "resolution_rate_by_type", "year_type_status_cube",
     "address_normalized_counts", "latest_complaint_versions", "open_complaint_backlog",
-    "conflicting_complaint_versions", "complaint_arrival_lag",
+    "conflicting_complaint_versions", "complaint_arrival_lag", "inspector_monthly_workload",
+    "open_complaint_aging",
 ]
 
 
