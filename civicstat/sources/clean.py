@@ -40,9 +40,10 @@ from civicstat.functions.text import jtrim
 from civicstat.operators.running import DEFAULT_CHUNK, running_aggregate
 from civicstat.sources.complaint_frame import FIELDS, HEADER_PREFIX
 
-# One CSV field: starts at the beginning of the record or right after a
-# comma; quoted (with doubled quotes and trailing text) or unquoted.
-_CSV_FIELD = r'(?:^|(?<=,))("(?:[^"]++|"")*+"?[^,]*+|[^,]*+)'
+# One CSV field, quoted (with doubled quotes and trailing text) or unquoted;
+# in a record it starts at the beginning or right after a comma.
+_FIELD = r'("(?:[^"]++|"")*+"?[^,]*+|[^,]*+)'
+_CSV_FIELD = r"(?:^|(?<=,))" + _FIELD
 # The parts of a quoted field: the quoted content and any text after it.
 _QUOTED = r'^"((?:[^"]++|"")*+)"?([\s\S]*+)\z'
 # A date as M/d/yyyy, alone or followed by a space and anything.
@@ -114,15 +115,19 @@ def assemble_records(lines: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     return single.unionByName(joined)
 
 
+def _unquote(t: Column) -> Column:
+    inner = F.replace(F.regexp_extract(t, _QUOTED, 1), F.lit('""'), F.lit('"'))
+    return F.when(t.startswith('"'), F.concat(inner, F.regexp_extract(t, _QUOTED, 2))).otherwise(t)
+
+
 def csv_fields(record: Column) -> Column:
     """The fields of a CSV record, unquoted, as an array of strings."""
-    tokens = F.regexp_extract_all(record, F.lit(_CSV_FIELD), 1)
+    return F.transform(F.regexp_extract_all(record, F.lit(_CSV_FIELD), 1), _unquote)
 
-    def unquote(t: Column) -> Column:
-        inner = F.replace(F.regexp_extract(t, _QUOTED, 1), F.lit('""'), F.lit('"'))
-        return F.when(t.startswith('"'), F.concat(inner, F.regexp_extract(t, _QUOTED, 2))).otherwise(t)
 
-    return F.transform(tokens, unquote)
+def first_csv_field(record: Column) -> Column:
+    """The first field of a CSV record, unquoted, without splitting the rest."""
+    return _unquote(F.regexp_extract(record, "^" + _FIELD, 1))
 
 
 def normalise_date(c: Column) -> Column:
@@ -143,10 +148,12 @@ def parsed_records(lines: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     Columns: ``line_id, export_file, exported_at, record, unclosed,
     fields, field_count``.
     """
-    records = assemble_records(lines, chunk).withColumn("fields", csv_fields(F.col("record")))
-    first = jtrim(F.regexp_replace(F.get(F.col("fields"), 0), "^\ufeff", ""))
+    records = assemble_records(lines, chunk)
+    # Filter on the first field alone, so the full split runs only on kept records.
+    first = jtrim(F.regexp_replace(first_csv_field(F.col("record")), "^\ufeff", ""))
     keep = (jtrim("record") != "") & ~F.coalesce(first == HEADER_PREFIX, F.lit(False))
-    return records.where(keep).withColumn("field_count", F.size("fields"))
+    kept = records.where(keep).withColumn("fields", csv_fields(F.col("record")))
+    return kept.withColumn("field_count", F.size("fields"))
 
 
 def clean_fields(parsed: DataFrame) -> DataFrame:
