@@ -16,10 +16,11 @@ from civicstat.functions.text import strict_int
 from civicstat.operators.metrics import scan_metrics
 
 
-def type_bar_chart_data(metrics: DataFrame) -> DataFrame:
+def type_bar_chart_data(metrics: DataFrame, top_n: int | None = None) -> DataFrame:
     """Every complaint type with its count; a bad count is shown as 0.
 
-    Ordered by count descending, then type.  Nothing is limited.
+    Ordered by count descending, then type.  Nothing is limited unless
+    ``top_n`` asks for the first rows only.
     """
     rows = scan_metrics(metrics, "type").select(
         F.col("label").alias("complaint_type"),
@@ -27,7 +28,8 @@ def type_bar_chart_data(metrics: DataFrame) -> DataFrame:
         "row_key",
     )
     per_type = rows.groupBy("complaint_type").agg(F.max_by("n", "row_key").cast("bigint").alias("complaint_count"))
-    return per_type.orderBy(F.desc("complaint_count"), F.asc("complaint_type"))
+    ordered = per_type.orderBy(F.desc("complaint_count"), F.asc("complaint_type"))
+    return ordered if top_n is None else ordered.limit(top_n)
 
 
 def yearly_line_chart_data(metrics: DataFrame) -> DataFrame:

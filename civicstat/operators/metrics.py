@@ -174,6 +174,11 @@ def metrics_value_audit(metrics: DataFrame) -> DataFrame:
     return audited.where(F.col("reason").isNotNull())
 
 
+def sorted_store(store: DataFrame) -> DataFrame:
+    """Store columns in order, rows sorted by row key within each partition."""
+    return store.select(*STORE_COLUMNS).sortWithinPartitions("row_key")
+
+
 def empty_store(spark) -> DataFrame:
     """A store with no rows, for a first load."""
     return spark.createDataFrame([], STORE_SCHEMA)

@@ -21,12 +21,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicstat.functions.text import blank, date_parts
+from civicstat.functions.text import blank, date_parts, lenient_date
 from civicstat.sources.complaint_frame import (
     COMPLAINT_DATE,
     HEADER_PREFIX,
     HEADER_TEXT,
     RESOLUTION,
+    RESOLVED_DATE,
     line_fields,
     line_width,
 )
@@ -95,3 +96,22 @@ def year_text(policy: str) -> Column:
 def status_text() -> Column:
     """``Unresolved`` when the resolution text is missing or blank, else ``Resolved``."""
     return F.when(blank(f(RESOLUTION)), F.lit("Unresolved")).otherwise(F.lit("Resolved"))
+
+
+def with_year(split: DataFrame, policy: str) -> DataFrame:
+    """Add ``year``: the third '/'-piece of the complaint date under ``policy``."""
+    return split.withColumn("year", year_text(policy))
+
+
+def with_status(split: DataFrame) -> DataFrame:
+    """Add ``status``: ``Unresolved`` for a blank resolution, else ``Resolved``."""
+    return split.withColumn("status", status_text())
+
+
+def with_resolution_days(split: DataFrame) -> DataFrame:
+    """Add ``days``: calendar days from the complaint date to the resolved date.
+
+    Both dates are parsed leniently; NULL when either does not parse.
+    Negative spans are kept.
+    """
+    return split.withColumn("days", F.datediff(lenient_date(f(RESOLVED_DATE)), lenient_date(f(COMPLAINT_DATE))))

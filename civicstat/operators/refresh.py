@@ -133,7 +133,7 @@ def load_tuple_text(text: DataFrame, written_at: Column) -> DataFrame:
     """Store rows from ``(key,count)`` lines by the rules of each kind's loader.
 
     Parentheses are removed and keys trimmed, so keys that become equal
-    collide; among them the line with the greatest original key wins
+    collide; among them the line whose key as computed is greatest wins
     (column ``_order``, for :func:`upsert_metrics`).
     """
     parsed = text.select("kind", parse_tuple_line(F.col("line"), F.col("kind")).alias("kv"), "key")

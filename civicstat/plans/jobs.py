@@ -125,8 +125,23 @@ def _current_store(spark: SparkSession, store_root: str) -> DataFrame:
 
 
 def publish_store(store: DataFrame, store_root: str) -> str:
-    """Write a store as a new snapshot partitioned by kind; return its path."""
-    return write_snapshot(store.select(*metrics.STORE_COLUMNS), store_root, partition_by="kind")
+    """Write a store as a new snapshot; return its path.
+
+    Rows are sorted by row key within each file, so the Parquet min/max
+    statistics let a key-prefix scan skip row groups.  The snapshot is not
+    partitioned by kind: an empty store must still leave a file behind to
+    mark its version.
+    """
+    return write_snapshot(metrics.sorted_store(store), store_root)
+
+
+def reset_metrics(spark: SparkSession, store_root: str) -> str:
+    """Start the store afresh: publish an empty snapshot as the current one.
+
+    Earlier snapshots are left in place, so a reset can be undone by
+    reading an older version.
+    """
+    return publish_store(metrics.empty_store(spark), store_root)
 
 
 def load_tuples_job(spark: SparkSession, tuples: DataFrame, store_root: str, kind: str) -> str:

@@ -14,7 +14,6 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def new_version() -> str:
@@ -36,8 +35,26 @@ def write_snapshot(df: DataFrame, root: str, version: str | None = None, partiti
     return path
 
 
+def committed_versions(spark: SparkSession, root: str) -> list[str]:
+    """Version ids with committed files under ``root``, oldest first.
+
+    Taken from the file listing rather than from rows, so a snapshot of an
+    empty table (one file with no rows) still counts.
+    """
+    files = spark.read.parquet(root).inputFiles()
+    found = set()
+    for path in files:
+        for part in path.split("/"):
+            if part.startswith("version="):
+                found.add(part[len("version="):])
+    return sorted(found)
+
+
+def latest_version(spark: SparkSession, root: str) -> str | None:
+    versions = committed_versions(spark, root)
+    return versions[-1] if versions else None
+
+
 def read_current(spark: SparkSession, root: str) -> DataFrame:
     """The snapshot with the greatest committed version, without the version column."""
-    everything = spark.read.parquet(root)
-    latest = everything.agg(F.max("version")).scalar()
-    return everything.where(F.col("version") == latest).drop("version")
+    return spark.read.parquet(snapshot_path(root, latest_version(spark, root)))

@@ -51,3 +51,18 @@ def read_tuple_text(spark: SparkSession, path: str, kind: str, loaded_at: Column
         "line_no",
         "line",
     )
+
+
+def read_tuples(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """Import ``(key,count)`` text by the rule of the ``kind`` loader.
+
+    Returns ``key, value, seq`` for every line that parses; ``seq`` orders
+    the lines by file and position, for a last-write-wins load.
+    """
+    from civicstat.operators.metrics import parse_tuple_line
+
+    raw = read_tuple_text(spark, path, kind)
+    parsed = raw.select(
+        parse_tuple_line(F.col("line"), kind).alias("kv"), F.struct("source_file", "line_no").alias("seq")
+    )
+    return parsed.where(F.col("kv").isNotNull()).select("kv.key", "kv.value", "seq")

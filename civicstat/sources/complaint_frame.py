@@ -1,7 +1,7 @@
 """The positional complaint frame read by the report jobs.
 
 A complaint line is split on every comma with quotes ignored: this is how
-the original export reports read their input, and the reports keep that
+the export reports have always read their input, and they keep that
 behaviour so their numbers stay comparable across runs.  CSV-aware reading
 lives in :mod:`civicstat.sources.clean`.
 

@@ -37,7 +37,7 @@ from civicstat.operators.prepare import (
     undated,
     year_text,
 )
-from civicstat.sinks.snapshots import read_current, write_snapshot
+from civicstat.sinks.snapshots import latest_version, read_current, write_snapshot
 from civicstat.sources import clean as C
 from civicstat.sources.complaint_frame import COMPLAINT_DATE, TYPE
 
@@ -59,8 +59,8 @@ BASE_VERSION = f"{0:012d}"
 
 def _applied_up_to(spark: SparkSession, root: str) -> int:
     """Number of the last batch whose snapshot is committed under ``root`` (0 for the base)."""
-    latest = spark.read.parquet(root).agg(F.max("version")).first()[0]
-    return int(str(latest)[:12]) if latest is not None else 0
+    latest = latest_version(spark, root)
+    return int(latest[:12]) if latest is not None else 0
 
 
 def _run(query_df: DataFrame, checkpoint: str, mode: str, handler, once: bool) -> StreamingQuery:
@@ -106,7 +106,7 @@ def _store_keys(lines: DataFrame) -> DataFrame:
 
 def seed_store(store: DataFrame, store_root: str) -> str:
     """Publish the starting store as the base version of a streamed store."""
-    return write_snapshot(store.select(*metrics.STORE_COLUMNS), store_root, version=BASE_VERSION, partition_by="kind")
+    return write_snapshot(metrics.sorted_store(store), store_root, version=BASE_VERSION)
 
 
 def start_metrics_refresh(lines: DataFrame, checkpoint: str, store_root: str, once: bool = True) -> StreamingQuery:
@@ -124,7 +124,7 @@ def start_metrics_refresh(lines: DataFrame, checkpoint: str, store_root: str, on
         current = read_current(spark, store_root).select(*metrics.STORE_COLUMNS)
         incoming = refresh.shape_counts(batch, F.current_timestamp())
         updated = metrics.upsert_metrics(current, incoming)
-        write_snapshot(updated, store_root, version=batch_version(batch_id), partition_by="kind")
+        write_snapshot(metrics.sorted_store(updated), store_root, version=batch_version(batch_id))
 
     return _run(totals, checkpoint, "update", upsert, once)
 

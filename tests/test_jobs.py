@@ -125,3 +125,22 @@ def test_file_by_file_merge_equals_latest_versions(spark, tmp_out, scale):
     got = read_current(spark, root).drop("export_file")
     want = Q.latest_complaint_versions(spark, data_dir(scale))
     assert rows_of(got.select(*want.columns)) == rows_of(want)
+
+
+def test_read_tuples_and_reset(spark, tmp_out):
+    out = os.path.join(tmp_out, "years")
+    report = jobs.complaints_per_year_bucket_job(spark, lines_path(), out)
+    from civicstat.sinks.text import read_tuples
+
+    got = sorted((r.key, r.value) for r in read_tuples(spark, out, "year").collect())
+    strip = "".join(chr(c) for c in range(33))
+    want = sorted(
+        (r.year.replace("(", "").replace(")", "").strip(strip), str(r.complaint_count))
+        for r in report.collect()
+        if "," not in r.year
+    )
+    assert got == want
+    root = os.path.join(tmp_out, "store")
+    _seed_store(spark, root)
+    jobs.reset_metrics(spark, root)
+    assert read_current(spark, root).count() == 0
