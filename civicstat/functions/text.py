@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters removed by ``jtrim``: every code point from U+0000 to U+0020.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+TRIMMED_CHARS = "".join(chr(c) for c in range(0x21))
 
 # A signed decimal integer with nothing around it.
 _INTEGER_TEXT = r"^[+-]?[0-9]+\z"
@@ -32,10 +32,10 @@ def col_of(c: Column | str) -> Column:
 def jtrim(c: Column | str) -> Column:
     """Trim every character from U+0000 to U+0020 at both ends.
 
-    Spark's ``trim`` only removes spaces, so tabs, carriage returns and other
-    control characters would survive it.
+    Spark's ``trim`` removes only spaces by default, so it is given the
+    whole set: tabs, carriage returns and other control characters go too.
     """
-    return F.regexp_replace(col_of(c), _EDGE_CONTROL, "")
+    return F.trim(col_of(c), F.lit(TRIMMED_CHARS))
 
 
 def blank(c: Column | str) -> Column:

@@ -135,7 +135,7 @@ def normalise_date(c: Column) -> Column:
     m = F.regexp_extract(c, _MDY, 1).try_cast("int")
     d = F.regexp_extract(c, _MDY, 2).try_cast("int")
     y = F.regexp_extract(c, _MDY, 3).try_cast("int")
-    ym_ok = c.rlike(_MDY) & m.between(1, 12) & (y >= 1)
+    ym_ok = m.between(1, 12) & (y >= 1)
     month_days = F.when(ym_ok, F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1)))))
     ok = F.coalesce(ym_ok & d.between(F.lit(1), month_days), F.lit(False))
     text = F.concat_ws("/", F.lpad(m.cast("string"), 2, "0"), F.lpad(d.cast("string"), 2, "0"), F.lpad(y.cast("string"), 4, "0"))
