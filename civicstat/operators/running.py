@@ -48,13 +48,16 @@ def running_aggregate(
     keys = list(keys)
     chunked = df.withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk)).cast("long"))
 
-    totals = chunked.groupBy(*keys, "_chunk").agg(agg(value).alias("_chunk_total"))
-    before_chunk = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carries = totals.select(*keys, "_chunk", agg("_chunk_total").over(before_chunk).alias("_carry"))
-
     upto = 0 if inclusive else -1
     in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, upto)
     local = chunked.withColumn("_local", agg(value).over(in_chunk))
+
+    # Chunk totals come from the rows already partitioned by (keys, chunk),
+    # so they need no second scan and no shuffle of the rows.
+    totals = local.groupBy(*keys, "_chunk").agg(agg(value).alias("_chunk_total"))
+    before_chunk = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carries = totals.select(*keys, "_chunk", agg("_chunk_total").over(before_chunk).alias("_carry"))
+
     joined = local.join(carries, [*keys, "_chunk"], "left")
     if how == "sum":
         total = F.coalesce(F.col("_carry"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0))
