@@ -43,21 +43,20 @@ def blank(c: Column | str) -> Column:
     return F.coalesce(jtrim(c), F.lit("")) == F.lit("")
 
 
-def strip_trailing(c: Column | str, sep: str) -> Column:
-    """Drop a run of ``sep`` at the very end of the text."""
-    return F.regexp_replace(col_of(c), "(?:" + _regex_quote(sep) + r")+\z", "")
-
-
 def compact_split(c: Column | str, sep: str) -> Column:
-    """Split on every ``sep`` and drop the trailing empty pieces.
+    """Split on every ``sep`` (one character) and drop the trailing empty pieces.
 
     This is the classic ``String.split`` contract: ``''`` gives one empty
-    piece and a text made only of separators gives no piece at all.
+    piece and a text made only of separators gives no piece at all.  The
+    trailing separators are cut with ``rtrim``, which needs no regex.
     """
+    if len(sep) != 1:
+        raise ValueError("sep must be one character")
     c = col_of(c)
-    only_seps = c.rlike("^(?:" + _regex_quote(sep) + r")+\z")
+    stripped = F.rtrim(c, F.lit(sep))
+    only_seps = (stripped == F.lit("")) & (c != F.lit(""))
     return F.when(only_seps, F.array().cast("array<string>")).otherwise(
-        F.split(strip_trailing(c, sep), _regex_quote(sep), -1)
+        F.split(stripped, _regex_quote(sep), -1)
     )
 
 
@@ -84,11 +83,10 @@ def lenient_date(c: Column | str) -> Column:
     d = F.regexp_extract(c, _LENIENT_DATE, 2)
     y = F.regexp_extract(c, _LENIENT_DATE, 3)
     mi, di, yi = (x.try_cast("int") for x in (m, d, y))
+    # A text that does not match extracts '' for every part, so the year is
+    # NULL and so is the date.
     base = F.make_date(F.when(yi > 0, yi), F.lit(1), F.lit(1))
-    return F.when(
-        c.rlike(_LENIENT_DATE) & (yi > 0),
-        F.date_add(F.add_months(base, mi - 1), di - 1),
-    )
+    return F.when(yi > 0, F.date_add(F.add_months(base, mi - 1), di - 1))
 
 
 def is_int_text(c: Column | str) -> Column:
