@@ -4,14 +4,13 @@ A window ``partitionBy(file).orderBy(line_no)`` would send a whole export
 file to a single task; one file may hold a large share of all lines.  The
 sequence is therefore cut into fixed-size chunks of consecutive positions:
 
-1. each chunk's total is computed with a partial aggregate (one row per
-   chunk),
+1. each chunk's total is aggregated (one row per chunk),
 2. a window over those small chunk rows gives each chunk the total of all
    chunks before it (its carry),
 3. a window partitioned by ``(sequence, chunk)`` gives each row the running
    total inside its chunk, and the carry is joined back on the same keys.
 
-Every task handles at most one chunk of rows, and the only data that is
+No window partition holds more than one chunk of rows, and the only data
 windowed per whole sequence is one row per chunk.
 """
 
