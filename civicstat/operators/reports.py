@@ -117,10 +117,12 @@ def avg_resolution_days(lines: DataFrame, policy: str = BUCKET) -> DataFrame:
         rows = drop_headers(drop_short_rows(split, RESOLVED_DATE), DROP, COMPLAINT_DATE).where(
             ~blank(f(RESOLVED_DATE))
         )
-        days = rows.select(resolution_days_column().alias("days")).where(F.col("days").isNotNull())
+        # avg skips the NULL days of unparsable dates, so no filter is needed
+        # (a filter would be pushed below the projection and parse twice).
+        days = rows.select(resolution_days_column().alias("days"))
         return days.agg(F.avg("days").alias("avg_days")).where(F.col("avg_days").isNotNull())
     rows = drop_headers(split, BUCKET).where(~undated() & f(RESOLVED_DATE).isNotNull())
-    days = rows.select(resolution_days_column().alias("days")).where(F.col("days").isNotNull())
+    days = rows.select(resolution_days_column().alias("days"))
     return days.agg(F.coalesce(F.avg("days"), F.lit(0.0)).alias("avg_days"))
 
 
