@@ -42,6 +42,17 @@ def count_by(df: DataFrame, *keys: Column | str) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("complaint_count"))
 
 
+def count_known(df: DataFrame, key: str, *more: str) -> DataFrame:
+    """Rows per key, leaving out rows whose ``key`` is NULL.
+
+    The NULL rows are dropped after the aggregation (their group counts 0
+    non-NULL keys) rather than by a filter before it: Catalyst would push
+    such a filter below the projection and derive the key twice per row.
+    """
+    counted = df.groupBy(key, *more).agg(F.count(key).alias("complaint_count"))
+    return counted.where(F.col("complaint_count") > 0)
+
+
 def mean_by(df: DataFrame, value: Column | str, *keys: Column | str, name: str = "avg_days") -> DataFrame:
     """Mean of ``value`` per key as a double, 0.0 for a key with no value."""
     v = F.col(value) if isinstance(value, str) else value
@@ -63,7 +74,7 @@ def complaints_per_year(lines: DataFrame, policy: str = BUCKET) -> DataFrame:
     """
     rows = _prepared(lines, policy, COMPLAINT_DATE).select(year_text(policy).alias("year"))
     if policy == DROP:
-        rows = rows.where(F.col("year").isNotNull())
+        return count_known(rows, "year")
     return count_by(rows, "year")
 
 
@@ -142,10 +153,8 @@ def type_trends(lines: DataFrame, policy: str = BUCKET) -> DataFrame:
     """
     rows = _prepared(lines, policy, COMPLAINT_DATE)
     if policy == DROP:
-        keyed = rows.select(year_text(DROP).alias("year"), f(TYPE).alias("complaint_type")).where(
-            F.col("year").isNotNull()
-        )
-        counted = count_by(keyed, "year", "complaint_type")
+        keyed = rows.select(year_text(DROP).alias("year"), f(TYPE).alias("complaint_type"))
+        counted = count_known(keyed, "year", "complaint_type")
         return counted.select(
             "year",
             "complaint_type",
