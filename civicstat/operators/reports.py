@@ -125,15 +125,15 @@ def avg_resolution_days(lines: DataFrame, policy: str = BUCKET) -> DataFrame:
     """
     split = split_lines(lines)
     if check_policy(policy) == DROP:
-        rows = drop_headers(drop_short_rows(split, RESOLVED_DATE), DROP, COMPLAINT_DATE).where(
-            ~blank(f(RESOLVED_DATE))
-        )
-        # avg skips the NULL days of unparsable dates, so no filter is needed
-        # (a filter would be pushed below the projection and parse twice).
-        days = rows.select(resolution_days_column().alias("days"))
+        # Rows that do not contribute get NULL days, which avg skips; a
+        # filter instead would be pushed below the projection and read the
+        # fields twice.
+        rows = drop_headers(drop_short_rows(split, RESOLVED_DATE), DROP, COMPLAINT_DATE)
+        days = rows.select(F.when(~blank(f(RESOLVED_DATE)), resolution_days_column()).alias("days"))
         return days.agg(F.avg("days").alias("avg_days")).where(F.col("avg_days").isNotNull())
-    rows = drop_headers(split, BUCKET).where(~undated() & f(RESOLVED_DATE).isNotNull())
-    days = rows.select(resolution_days_column().alias("days"))
+    rows = drop_headers(split, BUCKET)
+    contributes = ~undated() & f(RESOLVED_DATE).isNotNull()
+    days = rows.select(F.when(contributes, resolution_days_column()).alias("days"))
     return days.agg(F.coalesce(F.avg("days"), F.lit(0.0)).alias("avg_days"))
 
 
