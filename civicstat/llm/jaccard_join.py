@@ -14,8 +14,8 @@ first few of each, its prefix, so only sets that do so are compared:
 
 Thousands of near copies of one text are thus joined through their pivot and
 never paired with each other, but no link between two components is missed.
-Candidates pass filters on size and position before their whole texts are
-compared exactly.  Sets are named by 64-bit hashes.
+Candidates must fit in size and share enough of their prefixes before their
+whole texts are compared exactly.  Sets are named by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicstat.llm.batches import slices
@@ -36,9 +36,9 @@ from civicstat.scratch import stored
 #: Shingles share a rarity class by the leading bits of their hash.
 RARITY_BITS = 22
 #: From so many documents on, a shingle counts as common.
-COMMON = 16
+COMMON = 2
 #: A partition's shingles are searched for repeats in runs of about this many.
-RUN = 2_000_000
+RUN = 4_000_000
 
 
 def rarity_classes(documents: DataFrame, size: int) -> np.ndarray:
@@ -113,8 +113,8 @@ def _name(shingles: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` of sets whose whole texts overlap enough."""
+def verified(pairs: DataFrame, members: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` of sets whose whole texts overlap enough, as a stored table."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,8 +127,17 @@ def verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
                     linked.append(100 * both >= percent * (len(x) + len(y) - both))
                 yield part.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
+    pairs = stored(pairs, "shingle-pairs")
+    asked = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    keys = stored(members.join(asked, "node").select("node", "row_key"), "compared-sets")
+    texts = stored(
+        documents.select("text", F.xxhash64("doc_id", "text").alias("row_key")).join(keys, "row_key")
+        .dropDuplicates(["node"]).select("node", "text"),
+        "compared-texts",
+    )
     side = lambda end: texts.select(F.col("node").alias(end), F.col("text").alias(f"text_{end}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
+    both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
+    return stored(both.mapInArrow(run, "a long, b long"), "shingle-links")
 
 
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -143,81 +152,76 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     """
     sets = stored(prefixes(documents, rarity_classes(documents, size), size, percent), "shingle-sets")
     filled = sets.where(F.col("n_shingles") > 0)
-    sizes_fit = lambda x, y: (100 * F.least(x, y) >= percent * F.greatest(x, y))
 
     # 1. Groups of equal size and prefix, indexed by the prefix of their leader.
-    leaders = filled.groupBy("n_shingles", "prefix_key").agg(
-        F.min("node").alias("leader"), F.max("node").alias("last"), F.min("row_key").alias("row_key")
-    )
+    leaders = filled.groupBy("n_shingles", "prefix_key").agg(F.min("node").alias("leader"), F.min("row_key").alias("row_key"))
     members = stored(
-        filled.select("n_shingles", "prefix_key", "node", "row_key", "rare").join(
-            leaders.select("n_shingles", "prefix_key", "leader"), ["n_shingles", "prefix_key"]
-        ).groupBy("leader", "node", "n_shingles", "rare").agg(F.min("row_key").alias("row_key")),
+        filled.select("n_shingles", "prefix_key", "node", "row_key", "rare")
+        .join(leaders.select("n_shingles", "prefix_key", "leader"), ["n_shingles", "prefix_key"])
+        .groupBy("leader", "node", "n_shingles", "rare").agg(F.min("row_key").alias("row_key")),
         "shingle-groups",
     )
-    entries = (
-        filled.join(leaders.select("row_key", "leader"), "row_key")
-        .select("leader", "n_shingles", "rare", F.posexplode("prefix").alias("place", "token"))
-    )
-    # 2. Each index entry's pivot.
-    pivots = (
-        entries.groupBy("token").agg(
-            F.min_by("leader", F.shiftleft("rare", 40) + F.shiftrightunsigned("leader", 24)).alias("pivot"),
-            F.min("leader").alias("least"), F.max("leader").alias("most"),
-        ).where(F.col("least") != F.col("most")).select("token", "pivot")
+    entries = filled.join(leaders.select("row_key", "leader"), "row_key").select("leader", F.explode("prefix").alias("token"))
+    shared = entries.groupBy("token").agg(F.count(F.lit(1)).alias("groups")).where(F.col("groups") > 1).select("token")
+    index = stored(entries.join(shared, "token"), "shingle-index")
+
+    def fits(x: Column, y: Column, tokens: Column) -> Column:
+        """Whether sets of these sizes that share so many tokens of their prefixes can overlap enough.
+
+        Of the larger set, what follows the prefix can be shared as well, but no more.
+        """
+        after = F.floor((percent * F.greatest(x, y) - 1) / 100)
+        return (100 * F.least(x, y) >= percent * F.greatest(x, y)) & (
+            (100 + percent) * (tokens + after) >= percent * (x + y)
+        )
+
+    # 2. Each index entry's pivot, and each group's leader.
+    groups = members.groupBy("leader").agg(F.max("n_shingles").alias("n_shingles"), F.min("rare").alias("rare"))
+    pivots = index.join(groups, "leader").groupBy("token").agg(
+        F.min_by("leader", F.shiftleft("rare", 40) + F.shiftrightunsigned("leader", 24)).alias("pivot")
     )
-    index = stored(entries.join(pivots, "token"), "shingle-index")
-    pivot_sizes = members.select(F.col("node").alias("pivot"), F.col("n_shingles").alias("pivot_size")).distinct()
     to_pivot = (
-        index.where(F.col("leader") != F.col("pivot")).select("leader", "pivot", "n_shingles").distinct()
-        .join(pivot_sizes, "pivot").where(sizes_fit(F.col("n_shingles"), F.col("pivot_size")))
+        index.join(pivots, "token").where(F.col("leader") != F.col("pivot"))
+        .groupBy("leader", "pivot").agg(F.count(F.lit(1)).alias("tokens"))
+        .join(groups.select("leader", "n_shingles"), "leader")
+        .join(groups.select(F.col("leader").alias("pivot"), F.col("n_shingles").alias("pivot_size")), "pivot")
+        .where(fits(F.col("n_shingles"), F.col("pivot_size"), F.col("tokens")))
         .select(F.col("pivot").alias("a"), F.col("leader").alias("b"))
     )
     to_leader = members.where(F.col("node") != F.col("leader")).select(F.col("leader").alias("a"), F.col("node").alias("b"))
-    compared = index.select(F.col("leader")).union(to_leader.select("a")).distinct()
-    texts = stored(
-        members.join(compared, "leader", "left_semi").select("node", "row_key")
-        .join(documents.select("text", F.xxhash64("doc_id", "text").alias("row_key")), "row_key").select("node", "text"),
-        "compared-texts",
-    )
-    links = stored(verified(to_pivot.unionByName(to_leader), texts, size, percent), "shingle-links")
-    # 3. Pairs that share an entry but no component yet.
+    links = verified(to_pivot.unionByName(to_leader), members, documents, size, percent)
     found = connected_components(links)
+    # 3. Pairs that share an entry but no component yet.
     units = stored(
-        members.join(found, "node", "left").select(
-            "leader", "node", "n_shingles", F.coalesce("component", "node").alias("component")
-        ),
+        members.join(found, "node", "left").select("leader", "node", "n_shingles", F.coalesce("component", "node").alias("component")),
         "shingle-units",
     )
     several = units.groupBy("leader").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-    within = several.where(F.col("least") != F.col("most")).select("leader", F.col("leader").alias("token"), F.lit(0).alias("place"))
-    held = (
-        index.select("leader", "token", "place").unionByName(within)
-        .join(units.select("leader", "n_shingles", "component").distinct(), "leader")
-    )
+    within = several.where(F.col("least") != F.col("most")).select("leader", F.col("leader").alias("token"))
+    held = index.unionByName(within).join(units.select("leader", "n_shingles", "component").distinct(), "leader")
     mixed = (
         held.groupBy("token", "component").agg(F.count(F.lit(1)).alias("rows"))
         .groupBy("token").agg(F.max_by("component", "rows").alias("home"), F.count(F.lit(1)).alias("components"))
         .where(F.col("components") > 1).select("token", "home")
     )
-    open_ = stored(held.join(mixed, "token"), "open-entries")
-    x, y = open_.where(F.col("component") != F.col("home")).alias("x"), open_.alias("y")
-    left = F.least(F.col("x.n_shingles") - F.col("x.place"), F.col("y.n_shingles") - F.col("y.place"))
+    unit = F.struct("leader", "component", "n_shingles").alias("unit")
+    open_ = stored(held.join(mixed, "token").select("token", unit, (F.col("component") == F.col("home")).alias("at_home")), "open-entries")
+    x, y = F.col("x.unit"), F.col("y.unit")
     pairs = (
-        x.join(y, "token")
-        .where(F.col("x.component") != F.col("y.component"))
-        .where(sizes_fit(F.col("x.n_shingles"), F.col("y.n_shingles")))
-        # Shingles before the first shared one are in one set only.
-        .where((100 + percent) * (left + F.least("x.place", "y.place")) >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles")))
-        .select(F.col("x.leader").alias("xl"), F.col("x.component").alias("xc"), F.col("y.leader").alias("yl"), F.col("y.component").alias("yc"))
-        .distinct()
+        open_.where(~F.col("at_home")).alias("x").join(open_.alias("y"), "token")
+        .where((x["component"] != y["component"]) & (F.col("y.at_home") | (x < y)))  # each pair once
+        .where(fits(x["n_shingles"], y["n_shingles"], F.least(x["n_shingles"], y["n_shingles"])))
+        .groupBy(F.least(x, y).alias("x"), F.greatest(x, y).alias("y")).agg(F.count(F.lit(1)).alias("tokens"))
+        .where((F.col("x.leader") == F.col("y.leader")) | fits(F.col("x.n_shingles"), F.col("y.n_shingles"), F.col("tokens")))
+    )
+    side = lambda end, node: units.select(
+        F.col("leader").alias(f"{end}l"), F.col("component").alias(f"{end}c"), F.col("node").alias(node)
     )
-    side = lambda end, node: units.select(F.col("leader").alias(f"{end}l"), F.col("component").alias(f"{end}c"), F.col("node").alias(node))
     expanded = (
-        pairs.join(side("x", "m"), ["xl", "xc"]).join(side("y", "n"), ["yl", "yc"])
-        .select(F.least("m", "n").alias("a"), F.greatest("m", "n").alias("b")).distinct()
+        pairs.select(F.col("x.leader").alias("xl"), F.col("x.component").alias("xc"), F.col("y.leader").alias("yl"), F.col("y.component").alias("yc"))
+        .join(side("x", "a"), ["xl", "xc"]).join(side("y", "b"), ["yl", "yc"]).select("a", "b")
     )
-    more = stored(verified(expanded, texts, size, percent), "shingle-links")
+    more = verified(expanded, members, documents, size, percent)
     if not more.isEmpty():
         found = connected_components(links.unionByName(more))
     placed = filled.select("doc_id", "row_key", "n_shingles", "node").join(found, "node", "left").withColumn(
