@@ -74,10 +74,17 @@ def rarity_classes(documents: DataFrame, size: int) -> np.ndarray:
         .groupBy("shingle").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= COMMON)
         .groupBy(F.shiftrightunsigned("shingle", 64 - RARITY_BITS).cast("int").alias("range"))
         .agg(F.floor(F.log2(F.max("docs"))).cast("int").alias("class"))
-        .toPandas()
     )
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict(
+                {"range": [batch["range"].to_numpy().tobytes()], "class": [batch["class"].to_numpy().astype(np.uint8).tobytes()]}
+            )
+
     classes = np.zeros(1 << RARITY_BITS, dtype=np.uint8)
-    classes[common["range"].to_numpy()] = common["class"].to_numpy()
+    for row in common.mapInArrow(packed, "range binary, class binary").collect():
+        classes[np.frombuffer(row["range"], dtype=np.int32)] = np.frombuffer(row["class"], dtype=np.uint8)
     return classes
 
 
