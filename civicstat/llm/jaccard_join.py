@@ -35,6 +35,8 @@ from civicstat.scratch import stored
 
 #: Shingles share a rarity class by the leading bits of their hash.
 RARITY_BITS = 22
+#: Size of the filter that picks the texts to compare.
+FILTER_BITS = 22
 #: From so many documents on, a shingle counts as common.
 COMMON = 2
 #: A partition's shingles are searched for repeats in runs of about this many.
@@ -120,6 +122,30 @@ def _name(shingles: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def _likely_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose ``row_key`` may be among ``keys``, so that few texts are shuffled for a join.
+
+    Keys are told apart by ``FILTER_BITS`` bits of their hash.  With very many keys
+    the filter lets more rows pass, never fewer than needed.
+    """
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.zeros(1 << FILTER_BITS, dtype=bool)
+        for batch in batches:
+            wanted[batch["row_key"].to_numpy() & ((1 << FILTER_BITS) - 1)] = True
+        yield pa.RecordBatch.from_pydict({"bits": [np.packbits(wanted).tobytes()]})
+
+    bits = np.zeros(1 << FILTER_BITS - 3, dtype=np.uint8)
+    for row in keys.select("row_key").coalesce(16).mapInArrow(packed, "bits binary").collect():
+        bits |= np.frombuffer(row.bits, dtype=np.uint8)
+
+    def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.unpackbits(bits).astype(bool)
+        for batch in batches:
+            yield batch.filter(pa.array(wanted[batch["row_key"].to_numpy() & ((1 << FILTER_BITS) - 1)]))
+
+    return rows.mapInArrow(filtered, rows.schema)
+
+
 def verified(pairs: DataFrame, members: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` of sets whose whole texts overlap enough, as a stored table."""
 
@@ -137,8 +163,9 @@ def verified(pairs: DataFrame, members: DataFrame, documents: DataFrame, size: i
     pairs = stored(pairs, "shingle-pairs")
     asked = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     keys = stored(members.join(asked, "node").select("node", "row_key"), "compared-sets")
+    rows = documents.select("text", F.xxhash64("doc_id", "text").alias("row_key"))
     texts = stored(
-        documents.select("text", F.xxhash64("doc_id", "text").alias("row_key")).join(keys, "row_key")
+        _likely_in(rows, keys).join(keys, "row_key")
         .dropDuplicates(["node"]).select("node", "text"),
         "compared-texts",
     )
