@@ -39,24 +39,40 @@ def latest_complaint_versions(clean: DataFrame) -> DataFrame:
     return latest.select("complaint_id", "v.*", "versions")
 
 
+#: Columns of the complaint table that merges keep up to date.
+TABLE_SCHEMA = (
+    "complaint_id string, line_id bigint, exported_at timestamp, complaint_type string, address string, "
+    "inspector string, complaint_date string, resolution string, resolved_date string, export_file string, "
+    "versions bigint, file_records map<string,bigint>"
+)
+
+
 def merge_versions(current: DataFrame, incoming_clean: DataFrame) -> DataFrame:
-    """Upsert newly cleaned records into a latest-version table.
+    """Upsert the cleaned records of whole export files into a latest-version table.
 
-    ``current`` has the columns of :func:`latest_complaint_versions` plus
-    ``export_file``; the result has the same columns.  Versions add up.
+    Both the result and ``current`` have the columns of ``TABLE_SCHEMA``.
+    ``file_records`` counts the records of each export file, so merging a file
+    again replaces its count and leaves ``versions``, their sum, as it was.
     """
-    new = incoming_clean.where(F.col("complaint_id") != "").select(
-        "complaint_id", "line_id", "exported_at", *VERSION_FIELDS, "export_file", F.lit(1).cast("bigint").alias("versions")
-    )
-    both = current.select(*new.columns).unionByName(new)
-    merged = both.groupBy("complaint_id").agg(
-        F.max_by(
-            F.struct("line_id", "exported_at", *VERSION_FIELDS, "export_file"),
-            F.struct("exported_at", "export_file", "line_id"),
-        ).alias("v"),
-        F.sum("versions").cast("bigint").alias("versions"),
+    fields = ["line_id", "exported_at", *VERSION_FIELDS, "export_file"]
+    order = lambda side: F.struct(f"{side}.exported_at", f"{side}.export_file", f"{side}.line_id")
+    new = (
+        incoming_clean.where(F.col("complaint_id") != "").groupBy("complaint_id", "export_file").agg(
+            F.max_by(F.struct(*fields), F.struct("exported_at", "line_id")).alias("v"), F.count(F.lit(1)).alias("n")
+        )
+        .groupBy("complaint_id").agg(
+            F.max_by("v", F.struct("v.exported_at", "v.export_file", "v.line_id")).alias("new"),
+            F.map_from_entries(F.collect_list(F.struct("export_file", "n"))).alias("new_records"),
+        )
     )
-    return merged.select("complaint_id", "v.line_id", "v.exported_at", *[f"v.{c}" for c in VERSION_FIELDS], "v.export_file", "versions")
+    old = current.select("complaint_id", F.struct(*fields).alias("old"), F.col("file_records").alias("old_records"))
+    none = F.create_map().cast("map<string,bigint>")
+    fresh = F.coalesce("new_records", none)
+    kept = F.map_filter(F.coalesce("old_records", none), lambda file, _: ~F.map_contains_key(fresh, file))
+    newest = F.when(F.col("old").isNull() | (F.col("new").isNotNull() & (order("new") >= order("old"))), F.col("new")).otherwise(F.col("old"))
+    merged = old.join(new, "complaint_id", "full").select("complaint_id", newest.alias("v"), F.map_concat(kept, fresh).alias("file_records"))
+    total = F.aggregate(F.map_values("file_records"), F.lit(0).cast("bigint"), lambda a, b: a + b)
+    return merged.select("complaint_id", *[f"v.{c}" for c in fields], total.alias("versions"), "file_records")
 
 
 def open_complaint_backlog(latest: DataFrame) -> DataFrame:

@@ -189,20 +189,16 @@ def refresh_metrics_via_text_job(spark: SparkSession, lines_path: str, text_root
 # --- complaint table -------------------------------------------------------
 
 def merge_export_job(spark: SparkSession, new_lines: DataFrame, table_root: str, first_load: bool = False) -> str:
-    """Clean newly arrived export lines and upsert them into the latest-version table.
+    """Clean newly arrived export files and upsert them into the latest-version table.
 
+    A file is merged whole; merging it again changes nothing.
     ``first_load`` starts the table from nothing instead of its current snapshot.
     """
     incoming = C.clean_records(new_lines)
-    current = _empty_versions(incoming) if first_load else read_current(spark, table_root)
+    current = spark.createDataFrame([], versions.TABLE_SCHEMA) if first_load else read_current(spark, table_root)
     return write_snapshot(versions.merge_versions(current, incoming), table_root)
 
 
-def _empty_versions(incoming: DataFrame) -> DataFrame:
-    cols = ["complaint_id", "line_id", "exported_at", *versions.VERSION_FIELDS, "export_file"]
-    return incoming.select(*cols, F.lit(0).cast("bigint").alias("versions")).limit(0)
-
-
 def export_file_audit_job(spark: SparkSession, lines_path: str, out: str) -> DataFrame:
     """Write the per-file summary and return the files whose header count is not 1."""
     summary = versions.export_file_summary(_lines(spark, lines_path))

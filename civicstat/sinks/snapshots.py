@@ -2,10 +2,10 @@
 
 Each run writes a complete new snapshot under ``<root>/version=<id>``;
 nothing is overwritten, so a failed or stopped run leaves every earlier
-snapshot intact.  Spark commits a write only when the whole job succeeds,
-and files of an uncommitted attempt stay under ``_temporary`` where readers
-never look.  The current snapshot is the committed one with the greatest
-version id.
+snapshot intact.  A snapshot counts once Spark has put its ``_SUCCESS`` file
+there, which comes after all others; half-written ones are never read.  Every
+attempt has a version id of its own, from batch jobs and streams alike, and
+the current snapshot is the complete one with the greatest id.
 """
 
 from __future__ import annotations
@@ -36,18 +36,10 @@ def write_snapshot(df: DataFrame, root: str, version: str | None = None, partiti
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[str]:
-    """Version ids with committed files under ``root``, oldest first.
-
-    Taken from the file listing rather than from rows, so a snapshot of an
-    empty table (one file with no rows) still counts.
-    """
-    files = spark.read.parquet(root).inputFiles()
-    found = set()
-    for path in files:
-        for part in path.split("/"):
-            if part.startswith("version="):
-                found.add(part[len("version="):])
-    return sorted(found)
+    """Ids of the complete versions under ``root``, oldest first."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/version=*/_SUCCESS")
+    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done) or []
+    return sorted(f.getPath().getParent().getName().removeprefix("version=") for f in found)
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:

@@ -5,14 +5,14 @@ export, columns of ``complaint_lines``).  Each stream reads that folder
 with ``maxFilesPerTrigger`` so files are taken in arrival order, keeps its
 progress in a checkpoint folder, and survives restarts:
 
-* Aggregations keep their running totals in Spark's state store; a batch
-  re-executed after a failure writes the same totals again.
-* Tables kept outside the state store (the metrics store, the complaint
-  table) are written as versioned snapshots whose version starts with the
-  batch number; a batch that finds its own version already committed does
-  nothing, so no line is counted twice.
-* The watermarked daily counts use Spark's file sink, whose commit log
-  makes the output exactly-once.
+* Aggregations keep their running totals in Spark's state store, and every
+  batch puts the totals it changed in place of the published ones.
+* Complaints are merged with a count for each export file.
+* Tables are published as snapshots, each attempt in a folder of its own.
+
+A batch that runs again after a stop therefore gives the same table, whether
+or not its first attempt was published, and a new checkpoint over an existing
+table reads the landing folder again without counting anything twice.
 """
 
 from __future__ import annotations
@@ -49,18 +49,13 @@ def read_export_stream(spark: SparkSession, landing: str, files_per_batch: int =
     return spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
 
-def batch_version(batch_id: int) -> str:
-    """Snapshot version of a batch; sorts after the base version ``0...0``."""
-    return f"{batch_id + 1:012d}"
-
-
-BASE_VERSION = f"{0:012d}"
-
-
-def _applied_up_to(spark: SparkSession, root: str) -> int:
-    """Number of the last batch whose snapshot is committed under ``root`` (0 for the base)."""
-    latest = latest_version(spark, root)
-    return int(latest[:12]) if latest is not None else 0
+def _put_totals(batch: DataFrame, root: str, keys: list[str], total: str) -> None:
+    """Publish the table under ``root`` with the totals of ``batch`` in place of its own."""
+    if latest_version(batch.sparkSession, root) is not None:
+        current = read_current(batch.sparkSession, root)
+        both = current.select(*batch.columns, F.lit(0).alias("_new")).unionByName(batch.withColumn("_new", F.lit(1)))
+        batch = both.groupBy(*keys).agg(F.max_by(total, "_new").alias(total))
+    write_snapshot(batch, root)
 
 
 def _run(query_df: DataFrame, checkpoint: str, mode: str, handler, once: bool) -> StreamingQuery:
@@ -81,7 +76,7 @@ def start_yearly_counts(lines: DataFrame, checkpoint: str, out_root: str, once:
     counts = yearly_keys(lines).groupBy("year").agg(F.count(F.lit(1)).alias("complaint_count"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_snapshot(batch, out_root, version=f"{batch_version(batch_id)}-counts")
+        write_snapshot(batch, out_root)
 
     return _run(counts, checkpoint, "complete", publish, once)
 
@@ -105,8 +100,8 @@ def _store_keys(lines: DataFrame) -> DataFrame:
 
 
 def seed_store(store: DataFrame, store_root: str) -> str:
-    """Publish the starting store as the base version of a streamed store."""
-    return write_snapshot(metrics.sorted_store(store), store_root, version=BASE_VERSION)
+    """Publish the store that a stream is to keep current."""
+    return write_snapshot(metrics.sorted_store(store), store_root)
 
 
 def start_metrics_refresh(lines: DataFrame, checkpoint: str, store_root: str, once: bool = True) -> StreamingQuery:
@@ -119,12 +114,10 @@ def start_metrics_refresh(lines: DataFrame, checkpoint: str, store_root: str, on
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if _applied_up_to(spark, store_root) >= batch_id + 1:
-            return
         current = read_current(spark, store_root).select(*metrics.STORE_COLUMNS)
         incoming = refresh.shape_counts(batch, F.current_timestamp())
         updated = metrics.upsert_metrics(current, incoming)
-        write_snapshot(metrics.sorted_store(updated), store_root, version=batch_version(batch_id))
+        write_snapshot(metrics.sorted_store(updated), store_root)
 
     return _run(totals, checkpoint, "update", upsert, once)
 
@@ -143,20 +136,17 @@ def start_complaint_merge(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if _applied_up_to(spark, table_root) >= batch_id + 1:
-            return
-        version = batch_version(batch_id)
         # The batch's records feed two writes; parse them once.
         parsed = C.parsed_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             # A retried batch may write its quarantine rows twice; they are
             # identical, and read_quarantine removes the repeats.
             C.quarantine_parsed(parsed).write.mode("errorifexists").parquet(
-                f"{quarantine_root.rstrip('/')}/batch={version}-{uuid.uuid4().hex[:8]}"
+                f"{quarantine_root.rstrip('/')}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
             )
             incoming = C.clean_fields(parsed)
             merged = versions.merge_versions(read_current(spark, table_root), incoming)
-            write_snapshot(merged, table_root, version=version)
+            write_snapshot(merged, table_root)
         finally:
             parsed.unpersist()
 
@@ -170,12 +160,7 @@ def read_quarantine(spark: SparkSession, quarantine_root: str) -> DataFrame:
 
 def seed_complaint_table(spark: SparkSession, table_root: str) -> str:
     """An empty base snapshot for a streamed complaint table."""
-    cols = (
-        "complaint_id string, line_id bigint, exported_at timestamp, complaint_type string, address string, "
-        "inspector string, complaint_date string, resolution string, resolved_date string, "
-        "export_file string, versions bigint"
-    )
-    return write_snapshot(spark.createDataFrame([], cols), table_root, version=BASE_VERSION)
+    return write_snapshot(spark.createDataFrame([], versions.TABLE_SCHEMA), table_root)
 
 
 # --- windowed counts by export day -----------------------------------------
@@ -183,65 +168,46 @@ def seed_complaint_table(spark: SparkSession, table_root: str) -> str:
 def start_type_counts_by_export_day(lines: DataFrame, checkpoint: str, out_root: str, once: bool = True) -> StreamingQuery:
     """Records per UTC export day and type (undated lines as ``Unknown``).
 
-    A one-day watermark on the export time lets Spark drop the state of
-    closed days; each batch upserts the windows it changed.
+    Files may arrive in any order and however late, so no day is ever closed;
+    the state holds one number for each day and type.
     """
     rows = drop_headers(split_lines(lines), BUCKET).select("exported_at", bucket_undated(f(TYPE)).alias("complaint_type"))
     counts = (
-        rows.withWatermark("exported_at", "1 day")
-        .groupBy(F.window("exported_at", "1 day"), "complaint_type")
+        rows.groupBy(F.window("exported_at", "1 day"), "complaint_type")
         .agg(F.count(F.lit(1)).alias("complaint_count"))
         .select(F.col("window.start").alias("window_start"), "complaint_type", "complaint_count")
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if _applied_up_to(spark, out_root) >= batch_id + 1:
-            return
-        current = read_current(spark, out_root)
-        both = current.select(*batch.columns, F.lit(0).alias("_src")).unionByName(batch.withColumn("_src", F.lit(1)))
-        merged = both.groupBy("window_start", "complaint_type").agg(
-            F.max_by("complaint_count", "_src").alias("complaint_count")
-        )
-        write_snapshot(merged, out_root, version=batch_version(batch_id))
+        _put_totals(batch, out_root, ["window_start", "complaint_type"], "complaint_count")
 
     return _run(counts, checkpoint, "update", upsert, once)
 
 
-def seed_export_day_counts(spark: SparkSession, out_root: str) -> str:
-    return write_snapshot(
-        spark.createDataFrame([], "window_start timestamp, complaint_type string, complaint_count bigint"),
-        out_root,
-        version=BASE_VERSION,
-    )
-
-
 # --- daily counts by complaint date with a lateness watermark -------------
 
 def start_daily_complaints(
-    lines: DataFrame, checkpoint: str, out_path: str, lateness: str = "30 days", once: bool = True
+    lines: DataFrame, checkpoint: str, out_root: str, lateness: str = "30 days", once: bool = True
 ) -> StreamingQuery:
-    """Complaints per complaint day, finalised once the watermark passes the day.
+    """Complaints per complaint day, current after every batch.
 
-    The event time is the leniently parsed complaint date.  A record whose
-    day is older than the latest complaint date seen minus ``lateness`` is
-    dropped as late.  Finished days are appended to a Parquet folder through
-    Spark's exactly-once file sink.
+    The event time is the leniently parsed complaint date, as midnight UTC.  A
+    record whose day is older than the latest one seen minus ``lateness`` is
+    dropped as late.  A complaint dated after the day of its export is mistyped;
+    it is left out, or it would make all later records late.
     """
     rows = drop_headers(split_lines(lines), BUCKET)
-    event = F.to_timestamp(lenient_date(f(COMPLAINT_DATE)))
-    dated = rows.select(event.alias("complaint_ts")).where(F.col("complaint_ts").isNotNull())
+    day = F.unix_date(lenient_date(f(COMPLAINT_DATE)))
+    dated = rows.select("exported_at", day.alias("day")).where(F.col("day") * 86_400 <= F.unix_seconds("exported_at"))
     daily = (
-        dated.withWatermark("complaint_ts", lateness)
-        .groupBy(F.window("complaint_ts", "1 day"))
+        dated.select(F.timestamp_seconds(F.col("day") * 86_400).alias("complaint_ts"))
+        .withWatermark("complaint_ts", lateness)
+        .groupBy("complaint_ts")
         .agg(F.count(F.lit(1)).alias("complaint_count"))
-        .select(F.to_date(F.col("window.start")).alias("complaint_day"), "complaint_count")
-    )
-    writer = (
-        daily.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", out_path)
-        .option("checkpointLocation", checkpoint)
+        .select(F.date_from_unix_date((F.unix_seconds("complaint_ts") / 86_400).cast("int")).alias("complaint_day"), "complaint_count")
     )
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        _put_totals(batch, out_root, ["complaint_day"], "complaint_count")
+
+    return _run(daily, checkpoint, "update", upsert, once)

@@ -125,6 +125,15 @@ def test_file_by_file_merge_equals_latest_versions(spark, tmp_out, scale):
     got = read_current(spark, root).drop("export_file")
     want = Q.latest_complaint_versions(spark, data_dir(scale))
     assert rows_of(got.select(*want.columns)) == rows_of(want)
+    jobs.merge_export_job(spark, lines, root)  # the same files again
+    assert rows_of(read_current(spark, root).select(*want.columns)) == rows_of(want)
+
+
+def test_half_written_snapshots_are_not_read(spark, tmp_out):
+    root = os.path.join(tmp_out, "table")
+    write_snapshot(spark.range(3), root)
+    spark.range(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{root}/version=9999")
+    assert read_current(spark, root).count() == 3
 
 
 def test_read_tuples_and_reset(spark, tmp_out):
