@@ -3,27 +3,18 @@
 Nodes are distinct non-empty addresses.  Two addresses are linked when they
 fold to the same address key or when records with the same complaint id
 carry them.  Both kinds of link are "membership in a group" (a key group or
-an id group), so the graph is bipartite: addresses on one side, groups on
-the other.  Connected components are found by min-label propagation:
-
-1. every address starts with itself as label;
-2. each group takes the smallest label of its members;
-3. each address takes the smallest label of its groups;
-
-and 2-3 repeat until no label changes.  The final label is the smallest
-address of the component in binary order.  Each step is a ``groupBy(min)``
-(combined partially, so a huge group costs one row per task) and a join
-with one row per group or per address.  Lineage is cut with ``checkpoint()``
-after every round when ``spark.checkpoint.dir`` names a shared folder.
+an id group): each member is linked with the smallest address of its group.
+Most groups have a single address and give no link.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicstat.operators.analytics import address_key
+from civicstat.operators.components import connected_components
+from civicstat.scratch import stored
 
 
 def address_memberships(clean: DataFrame) -> DataFrame:
@@ -36,38 +27,15 @@ def address_memberships(clean: DataFrame) -> DataFrame:
     return by_key.unionByName(by_id).distinct()
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Checkpoint to the session's checkpoint folder when one is configured.
-
-    Without one the round's result is kept in executor memory and disk
-    instead; the lineage then stays, so a lost executor recomputes its part
-    from further back, with the same result.
-    """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint()
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def connected_labels(memberships: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``(address, label)`` where label is the smallest address of its component."""
-    members = _cut(memberships)
-    labels = _cut(members.select("address").distinct().withColumn("label", F.col("address")))
-    for _ in range(max_rounds):
-        group_min = members.join(labels, "address").groupBy("group").agg(F.min("label").alias("glabel"))
-        new_labels = _cut(
-            members.join(group_min, "group")
-            .groupBy("address")
-            .agg(F.min("glabel").alias("label"))
-        )
-        changed = new_labels.alias("n").join(labels.alias("o"), "address").where(F.col("n.label") != F.col("o.label"))
-        labels = new_labels
-        if changed.isEmpty():
-            return labels
-    raise RuntimeError(f"address groups did not converge in {max_rounds} rounds")
-
-
 def address_variant_groups(clean: DataFrame) -> DataFrame:
     """One row per address: its group id (smallest address) and group size."""
-    labels = connected_labels(address_memberships(clean))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select("address", F.col("label").alias("group_id"), "group_size")
+    members = stored(address_memberships(clean), "address-groups")
+    several = members.groupBy("group").agg(F.min("address").alias("a"), F.max("address").alias("b")).where("a <> b")
+    links = members.join(several.select("group", "a"), "group").select("a", F.col("address").alias("b"))
+    labels = (
+        members.select("address").distinct()
+        .join(connected_components(links).withColumnRenamed("node", "address"), "address", "left")
+        .select("address", F.coalesce("component", "address").alias("group_id"))
+    )
+    sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "group_id").select("address", "group_id", "group_size")
