@@ -156,9 +156,15 @@ def year_type_status_cube(clean: DataFrame) -> DataFrame:
     return rolled.select(level.alias("level"), "year", "complaint_type", "status", "complaint_count")
 
 
+def simple_upper(text: Column) -> Column:
+    """Upper case letter by letter; letters whose capital form is longer stay as they are."""
+    each = F.transform(F.split(text, ""), lambda c: F.when(F.length(F.upper(c)) == F.length(c), F.upper(c)).otherwise(c))
+    return F.when(F.length(F.upper(text)) == F.length(text), F.upper(text)).otherwise(F.array_join(each, ""))
+
+
 def address_key(address: Column) -> Column:
     """Address folded for matching: upper case, whitespace runs as one space, trimmed."""
-    folded = F.regexp_replace(F.upper(address), r"(?U)\s+", " ")
+    folded = F.regexp_replace(simple_upper(address), r"(?U)\s+", " ")
     return F.regexp_replace(folded, r"^ | \z", "")
 
 

@@ -32,8 +32,9 @@ def model_features(df: DataFrame) -> DataFrame:
 
 
 def resolution_training_rows(latest: DataFrame) -> DataFrame:
-    """Latest complaint versions that have both dates, labelled with their days."""
-    return model_features(latest.withColumn("days", clean_days().cast("double")).where(F.col("days").isNotNull()))
+    """Resolved latest versions that have both dates, labelled with their days."""
+    resolved = latest.where(F.col("resolution") != "")
+    return model_features(resolved.withColumn("days", clean_days().cast("double")).where(F.col("days").isNotNull()))
 
 
 def fit_resolution_days_model(training: DataFrame, features: int = 1 << 12, reg: float = 1.0) -> PipelineModel:
@@ -80,14 +81,16 @@ def resolution_days_model(latest: DataFrame) -> DataFrame:
 
 
 def yearly_type_history(clean: DataFrame) -> DataFrame:
-    """Complaints per (type, year), with 0 for years inside a type's span that have none."""
+    """Complaints per (type, year) from a type's first year to the last of all, 0 where it has none."""
     counts = (
         clean.select("complaint_type", complaint_year().alias("year"))
         .where(F.col("year").isNotNull())
         .groupBy("complaint_type", "year")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    spans = counts.groupBy("complaint_type").agg(F.min("year").alias("y0"), F.max("year").alias("y1"))
+    spans = counts.groupBy("complaint_type").agg(F.min("year").alias("y0")).withColumn(
+        "y1", counts.agg(F.max("year")).scalar()
+    )
     years = spans.select("complaint_type", F.explode(F.sequence("y0", "y1")).alias("year"))
     return years.join(counts, ["complaint_type", "year"], "left").select(
         "complaint_type", "year", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")
@@ -97,7 +100,8 @@ def yearly_type_history(clean: DataFrame) -> DataFrame:
 def complaint_volume_forecast(clean: DataFrame) -> DataFrame:
     """Next year's complaints per type from a least-squares line through its history.
 
-    A type seen in one year only is forecast at that year's count; the
+    All types are forecast for the same year, the one after the latest complaint.
+    A type seen in that latest year only is forecast at that year's count; the
     forecast never goes below zero.
     """
     history = yearly_type_history(clean)

@@ -54,13 +54,19 @@ def test_forecast_matches_numpy_fit(spark, scale):
             counts[r["complaint_type"]][int(r["complaint_date"][6:10])] += 1
     got = {r.complaint_type: r for r in P.complaint_volume_forecast(spark, data_dir(scale)).collect()}
     assert set(got) == set(counts)
+    last = max(max(by_year) for by_year in counts.values())
     for t, by_year in counts.items():
-        years = np.arange(min(by_year), max(by_year) + 1)
+        years = np.arange(min(by_year), last + 1)
         n = np.array([by_year.get(int(y), 0) for y in years], dtype=float)
         if len(years) >= 2:
             slope, intercept = np.polyfit(years, n, 1)
             want = max(0.0, intercept + slope * (years[-1] + 1))
         else:
             want = n[-1]
-        assert got[t].forecast_year == years[-1] + 1
+        assert got[t].forecast_year == last + 1
         assert got[t].forecast_count == pytest.approx(want, abs=1e-6)
+
+
+def test_open_complaints_are_not_trained_on(spark):
+    latest = P.latest_complaint_versions(spark, data_dir("sf0.001"))
+    assert modeling.resolution_training_rows(latest).where(F.col("resolution") == "").count() == 0
