@@ -45,25 +45,34 @@ def occurring(texts: list, feature: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _document_counts(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Per label, in how many texts each bucket occurs (the last entry: all texts)."""
+def significant_ngrams(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets whose log-count ratio is no chance, and their ratios.
+
+    Each partition counts in how many of its texts a bucket occurs; Spark adds
+    the counts up and returns the few buckets that matter.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         every = np.arange(1 << BITS, dtype=np.int32)
-        counts = np.zeros((2, (1 << BITS) + 1), dtype=np.float32)
+        counts = np.zeros((2, 1 << BITS), dtype=np.int32)
         for batch in batches:
             for part in slices(batch, "text"):
                 labels = part["label"].to_numpy()
                 text, bucket = occurring(part["text"].to_pylist(), every)
                 for label in (0, 1):
-                    counts[label, :-1] += np.bincount(bucket[labels[text] == label], minlength=1 << BITS)
-                    counts[label, -1] += (labels == label).sum()
-        yield pa.RecordBatch.from_pydict({"counts": [counts.tobytes()]})
+                    counts[label] += np.bincount(bucket[labels[text] == label], minlength=1 << BITS)
+        held = np.flatnonzero(counts.any(axis=0))
+        yield pa.RecordBatch.from_pydict({"bucket": held.astype(np.int32), "clean": counts[0, held], "toxic": counts[1, held]})
 
-    total = np.zeros((2, (1 << BITS) + 1), dtype=np.float32)
-    for row in sample.mapInArrow(run, "counts binary").collect():
-        total += np.frombuffer(row.counts, dtype=np.float32).reshape(total.shape)
-    return total[0], total[1]
+    texts = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
+    p, q = F.sum("toxic") + 1, F.sum("clean") + 1
+    ratio = F.log(p / (texts.get(1, 0) + 2)) - F.log(q / (texts.get(0, 0) + 2))
+    rows = (
+        sample.mapInArrow(run, "bucket int, clean int, toxic int").groupBy("bucket")
+        .agg(ratio.alias("ratio"), F.sqrt(1 / p + 1 / q).alias("error"))
+        .where(F.abs("ratio") > SIGNIFICANT * F.col("error")).orderBy("bucket").collect()
+    )
+    return np.array([r.bucket for r in rows], dtype=np.int64), np.array([r.ratio for r in rows], dtype=np.float64)
 
 
 def _curvature(text: np.ndarray, column: np.ndarray, value: np.ndarray, texts: int, columns: int) -> float:
@@ -97,10 +106,7 @@ def logistic(text: np.ndarray, column: np.ndarray, value: np.ndarray, label: np.
 def fit(documents: DataFrame, labels: DataFrame, most: int = 20_000) -> ToxicityModel:
     """Learn from ``labels.toxic`` on at most about ``most`` documents that are not held out."""
     sample = training_texts(documents, labels, "toxic", most)
-    clean, toxic = _document_counts(sample)
-    p, q = toxic[:-1] + 1, clean[:-1] + 1
-    ratio = np.log(p / (toxic[-1] + 2)) - np.log(q / (clean[-1] + 2))
-    chosen = np.flatnonzero(np.abs(ratio) > SIGNIFICANT * np.sqrt(1 / p + 1 / q))
+    chosen, ratio = significant_ngrams(sample)
     feature = np.full(1 << BITS, -1, dtype=np.int32)
     feature[chosen] = np.arange(len(chosen))
 
@@ -120,8 +126,8 @@ def fit(documents: DataFrame, labels: DataFrame, most: int = 20_000) -> Toxicity
     label = np.array([r.label for r in rows], dtype=np.float64)
     column = np.concatenate([np.zeros(0, dtype=np.int32), *found])
     text = np.repeat(np.arange(len(rows)), [len(x) for x in found])
-    weights, bias = logistic(text, column, ratio[chosen][column], label, len(chosen))
-    return ToxicityModel(feature, weights * ratio[chosen], bias)
+    weights, bias = logistic(text, column, ratio[column], label, len(chosen))
+    return ToxicityModel(feature, weights * ratio, bias)
 
 
 def score(texts: list, model: ToxicityModel) -> np.ndarray:
