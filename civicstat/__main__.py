@@ -3,9 +3,12 @@
 Examples::
 
     python -m civicstat report complaints_per_year_drop --lines /data/complaint_lines.parquet --out /out/years
+    python -m civicstat report complaint_types_bucket --text /data/exports --out /out/types
+    python -m civicstat ingest --text /data/exports --out /data/complaint_lines.parquet
     python -m civicstat mean --lines /data/complaint_lines.parquet
     python -m civicstat refresh --lines /data/complaint_lines.parquet --store /stores/metrics
     python -m civicstat load --tuples /data/report_tuples.parquet --kind year --store /stores/metrics
+    python -m civicstat load --text /data/report_texts --store /stores/metrics
     python -m civicstat clean --lines /data/complaint_lines.parquet --out /out/clean --quarantine /out/bad
     python -m civicstat audit --lines /data/complaint_lines.parquet --out /out/files
 
@@ -19,6 +22,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from civicstat.plans import jobs
+from civicstat.sources.text_folders import read_exports
 
 REPORTS = {
     "complaints_per_year_drop": jobs.complaints_per_year_drop_job,
@@ -41,9 +45,15 @@ def parser() -> argparse.ArgumentParser:
 
     r = sub.add_parser("report", help="write one report to a new folder")
     r.add_argument("name", choices=sorted(REPORTS))
-    r.add_argument("--lines", required=True, help="complaint_lines Parquet table")
+    source = r.add_mutually_exclusive_group(required=True)
+    source.add_argument("--lines", help="complaint_lines Parquet table")
+    source.add_argument("--text", help="folder of CSV export files")
     r.add_argument("--out", required=True, help="new output folder")
 
+    i = sub.add_parser("ingest", help="write the lines of CSV export files as a Parquet table")
+    i.add_argument("--text", required=True, help="folder of CSV export files")
+    i.add_argument("--out", required=True)
+
     m = sub.add_parser("mean", help="print the mean resolution days ('Unknown' policy)")
     m.add_argument("--lines", required=True)
 
@@ -53,9 +63,11 @@ def parser() -> argparse.ArgumentParser:
     f.add_argument("--from-clean", action="store_true", help="count clean records instead of raw lines")
     f.add_argument("--via-text", help="folder for the tuple text of the text route")
 
-    ld = sub.add_parser("load", help="load report tuple lines of one kind into the store")
-    ld.add_argument("--tuples", required=True, help="report_tuples Parquet table")
-    ld.add_argument("--kind", required=True, choices=["year", "type", "status", "trend"])
+    ld = sub.add_parser("load", help="load report tuple lines into the store")
+    tuples = ld.add_mutually_exclusive_group(required=True)
+    tuples.add_argument("--tuples", help="report_tuples Parquet table, of which one kind is loaded")
+    tuples.add_argument("--text", help="folder of report texts in folders kind=year, kind=type ...; all are loaded")
+    ld.add_argument("--kind", choices=["year", "type", "status", "trend"])
     ld.add_argument("--store", required=True)
 
     s = sub.add_parser("seed", help="publish a metrics table as the store's first snapshot")
@@ -75,9 +87,13 @@ def parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> None:
     args = parser().parse_args(argv)
+    if args.command == "load" and bool(args.tuples) != bool(args.kind):
+        parser().error("load needs --tuples with --kind, or --text")
     spark = SparkSession.builder.appName(f"civicstat-{args.command}").getOrCreate()
     if args.command == "report":
-        REPORTS[args.name](spark, args.lines, args.out)
+        REPORTS[args.name](spark, args.lines or read_exports(spark, args.text), args.out)
+    elif args.command == "ingest":
+        jobs.ingest_export_folder_job(spark, args.text, args.out)
     elif args.command == "mean":
         print(jobs.avg_resolution_days_bucket_job(spark, args.lines))
     elif args.command == "refresh":
@@ -87,6 +103,8 @@ def main(argv: list[str] | None = None) -> None:
             print(jobs.refresh_metrics_from_clean_job(spark, args.lines, args.store))
         else:
             print(jobs.refresh_metrics_job(spark, args.lines, args.store))
+    elif args.command == "load" and args.text:
+        print(jobs.load_report_folder_job(spark, args.text, args.store))
     elif args.command == "load":
         print(jobs.load_tuples_job(spark, spark.read.parquet(args.tuples), args.store, args.kind))
     elif args.command == "seed":

@@ -21,6 +21,8 @@ never overwritten and a failed load leaves it intact.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -134,6 +136,12 @@ def tuple_store_rows(tuples: DataFrame, kind: str) -> DataFrame:
     )
 
 
+def load_all_kinds(tuples: DataFrame, store: DataFrame) -> DataFrame:
+    """The store after loading the tuple lines of all four kinds."""
+    incoming = reduce(DataFrame.unionByName, [tuple_store_rows(tuples, kind) for kind in KIND_CELLS])
+    return upsert_metrics(store, incoming, order="_order")
+
+
 def upsert_metrics(existing: DataFrame, incoming: DataFrame, order: str | None = None) -> DataFrame:
     """Insert or replace store rows by ``row_key``; the last write wins.
 

@@ -20,18 +20,19 @@ from civicstat.sources.complaint_frame import HEADER_PREFIX
 VERSION_FIELDS = ("complaint_type", "address", "inspector", "complaint_date", "resolution", "resolved_date")
 
 
-def latest_complaint_versions(clean: DataFrame) -> DataFrame:
+def latest_complaint_versions(clean: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
     """One row per complaint id: its most recently exported version.
 
     The latest version has the greatest ``exported_at``, then the greater
     export file name, then the greater line id; ``versions`` counts every
     record of the id.  Applying export files one by one in export order and
     replacing the rows of the ids each contains gives the same table.
+    ``more`` names further columns of the version to return.
     """
     rows = clean.where(F.col("complaint_id") != "")
     latest = rows.groupBy("complaint_id").agg(
         F.max_by(
-            F.struct("line_id", "exported_at", *VERSION_FIELDS),
+            F.struct("line_id", "exported_at", *VERSION_FIELDS, *more),
             F.struct("exported_at", "export_file", "line_id"),
         ).alias("v"),
         F.count(F.lit(1)).alias("versions"),

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from civicstat.operators import analytics as A
-from civicstat.operators import approx, graph, modeling, versions
+from civicstat.operators import approx, graph, history, modeling, versions
+from civicstat.scratch import stored
 from civicstat.sources import clean as C
 from civicstat.sources.tables import complaint_lines
 
@@ -19,6 +20,10 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.clean_records(complaint_lines(spark, tables_dir))
 
 
+def _latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return versions.latest_complaint_versions(_clean(spark, tables_dir))
+
+
 def clean_complaint_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.clean_complaint_export(complaint_lines(spark, tables_dir))
 
@@ -141,3 +146,36 @@ def inspector_monthly_workload(spark: SparkSession, tables_dir: str) -> DataFram
 def open_complaint_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Open complaints per type and age band at the latest export date."""
     return versions.open_complaint_aging(versions.latest_complaint_versions(_clean(spark, tables_dir)))
+
+
+def complaint_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every complaint with the period in which it was valid."""
+    return history.complaint_history(_clean(spark, tables_dir))
+
+
+def complaint_hotspot_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complaints per map cell, and how far each neighbourhood stands out."""
+    position = {"latitude": 14, "longitude": 15}
+    clean = C.clean_records(complaint_lines(spark, tables_dir), more=position)
+    return history.complaint_hotspot_cells(versions.latest_complaint_versions(clean, tuple(position)))
+
+
+def monthly_open_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complaints opened, closed and still open per type and month."""
+    return history.monthly_open_backlog(_latest(spark, tables_dir))
+
+
+def repeat_address_complaints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses that draw complaints of the same type again within 30 days."""
+    return history.repeat_address_complaints(_latest(spark, tables_dir))
+
+
+def resolution_time_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of complaints still open after each number of days, per type."""
+    return history.resolution_time_curve(_latest(spark, tables_dir), complaint_lines(spark, tables_dir))
+
+
+def run_reports_on_clean_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The seven reports on clean records, which are cleaned and stored once."""
+    clean = stored(C.clean_complaint_export(complaint_lines(spark, tables_dir)), "clean-complaints")
+    return history.all_clean_reports(clean)

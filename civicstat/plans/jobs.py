@@ -11,56 +11,58 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicstat.operators import metrics, refresh, reports, versions
+from civicstat.operators import history, metrics, refresh, reports, versions
 from civicstat.operators.prepare import BUCKET, DROP
 from civicstat.sinks.snapshots import read_current, write_snapshot
 from civicstat.sinks.text import read_tuple_text, write_tsv, write_tuples
 from civicstat.sources import clean as C
+from civicstat.sources.text_folders import read_exports, read_report_texts
 
 
-def _lines(spark: SparkSession, lines_path: str) -> DataFrame:
-    return spark.read.parquet(lines_path)
+def _lines(spark: SparkSession, lines: str | DataFrame) -> DataFrame:
+    """The line table at a path, or one that is already read (see ``text_folders.read_exports``)."""
+    return spark.read.parquet(lines) if isinstance(lines, str) else lines
 
 
 # --- report jobs (drop policy: sorted key<TAB>count) ----------------------
 
-def complaints_per_year_drop_job(spark: SparkSession, lines_path: str, out: str) -> DataFrame:
+def complaints_per_year_drop_job(spark: SparkSession, lines_path: str | DataFrame, out: str) -> DataFrame:
     report = reports.complaints_per_year(_lines(spark, lines_path), DROP)
     write_tsv(report, "year", "complaint_count", out)
     return report
 
 
-def complaint_types_drop_job(spark: SparkSession, lines_path: str, out: str) -> DataFrame:
+def complaint_types_drop_job(spark: SparkSession, lines_path: str | DataFrame, out: str) -> DataFrame:
     report = reports.complaints_by_type(_lines(spark, lines_path), DROP)
     write_tsv(report, "complaint_type", "complaint_count", out)
     return report
 
 
-def complaints_by_address_drop_job(spark: SparkSession, lines_path: str, out: str) -> DataFrame:
+def complaints_by_address_drop_job(spark: SparkSession, lines_path: str | DataFrame, out: str) -> DataFrame:
     report = reports.complaints_by_address(_lines(spark, lines_path))
     write_tsv(report, "address", "complaint_count", out)
     return report
 
 
-def resolution_status_drop_job(spark: SparkSession, lines_path: str, out: str) -> DataFrame:
+def resolution_status_drop_job(spark: SparkSession, lines_path: str | DataFrame, out: str) -> DataFrame:
     report = reports.resolution_status(_lines(spark, lines_path), DROP)
     write_tsv(report, "status", "complaint_count", out)
     return report
 
 
-def inspector_workload_drop_job(spark: SparkSession, lines_path: str, out: str) -> DataFrame:
+def inspector_workload_drop_job(spark: SparkSession, lines_path: str | DataFrame, out: str) -> DataFrame:
     report = reports.inspector_workload(_lines(spark, lines_path))
     write_tsv(report, "inspector", "complaint_count", out)
     return report
 
 
-def type_trends_drop_job(spark: SparkSession, lines_path: str, out: str) -> DataFrame:
+def type_trends_drop_job(spark: SparkSession, lines_path: str | DataFrame, out: str) -> DataFrame:
     report = reports.type_trends(_lines(spark, lines_path), DROP)
     write_tsv(report, "trend_key", "complaint_count", out)
     return report
 
 
-def avg_resolution_days_drop_job(spark: SparkSession, lines_path: str, out: str) -> DataFrame:
+def avg_resolution_days_drop_job(spark: SparkSession, lines_path: str | DataFrame, out: str) -> DataFrame:
     """Write one line ``AverageDays<TAB>mean`` (nothing when no row contributes)."""
     report = reports.avg_resolution_days(_lines(spark, lines_path), DROP)
     keyed = report.select(F.lit("AverageDays").alias("key"), F.col("avg_days").cast("string").alias("v"))
@@ -70,45 +72,64 @@ def avg_resolution_days_drop_job(spark: SparkSession, lines_path: str, out: str)
 
 # --- report jobs (bucket policy: (key,count) lines for the loaders) -------
 
-def complaints_per_year_bucket_job(spark: SparkSession, lines_path: str, out: str) -> DataFrame:
+def complaints_per_year_bucket_job(spark: SparkSession, lines_path: str | DataFrame, out: str) -> DataFrame:
     report = reports.complaints_per_year(_lines(spark, lines_path), BUCKET)
     write_tuples(report, "year", "complaint_count", out)
     return report
 
 
-def complaint_types_bucket_job(spark: SparkSession, lines_path: str, out: str) -> DataFrame:
+def complaint_types_bucket_job(spark: SparkSession, lines_path: str | DataFrame, out: str) -> DataFrame:
     report = reports.complaints_by_type(_lines(spark, lines_path), BUCKET)
     write_tuples(report, "complaint_type", "complaint_count", out)
     return report
 
 
-def resolution_status_bucket_job(spark: SparkSession, lines_path: str, out: str) -> DataFrame:
+def resolution_status_bucket_job(spark: SparkSession, lines_path: str | DataFrame, out: str) -> DataFrame:
     report = reports.resolution_status(_lines(spark, lines_path), BUCKET)
     write_tuples(report, "status", "complaint_count", out)
     return report
 
 
-def type_trends_bucket_job(spark: SparkSession, lines_path: str, out: str) -> DataFrame:
+def type_trends_bucket_job(spark: SparkSession, lines_path: str | DataFrame, out: str) -> DataFrame:
     report = reports.type_trends(_lines(spark, lines_path), BUCKET)
     write_tuples(report, "trend_key", "complaint_count", out)
     return report
 
 
-def avg_resolution_days_bucket_job(spark: SparkSession, lines_path: str) -> float:
+def avg_resolution_days_bucket_job(spark: SparkSession, lines_path: str | DataFrame) -> float:
     """Return the mean to the caller (0.0 when no line contributes)."""
     return reports.avg_resolution_days(_lines(spark, lines_path), BUCKET).first()["avg_days"]
 
 
-# --- cleaning --------------------------------------------------------------
+# --- text exports and cleaning ----------------------------------------------
 
-def clean_export_job(spark: SparkSession, lines_path: str, out: str) -> DataFrame:
+def ingest_export_folder_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Write the lines of a folder of CSV export files as a new line table."""
+    read_exports(spark, folder).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
+def clean_reports_job(spark: SparkSession, lines_path: str | DataFrame, clean_out: str, reports_out: str) -> None:
+    """Clean once, then write the seven reports of the clean records, each to a folder of its own."""
+    for name, report in history.clean_reports(clean_export_job(spark, lines_path, clean_out)).items():
+        value = "avg_days" if name == "resolution_days" else "complaint_count"
+        write_tsv(report, "report_key", value, f"{reports_out.rstrip('/')}/{name}")
+
+
+def complaint_history_job(spark: SparkSession, new_lines: DataFrame, table_root: str, first_load: bool = False) -> str:
+    """Add newer export files to the stored history of all complaints; new snapshot."""
+    earlier = None if first_load else read_current(spark, table_root)
+    return write_snapshot(history.complaint_history(C.clean_records(new_lines), earlier), table_root)
+
+
+def clean_export_job(spark: SparkSession, lines_path: str | DataFrame, out: str) -> DataFrame:
     """Write the clean records as a new Parquet table."""
     cleaned = C.clean_complaint_export(_lines(spark, lines_path))
     cleaned.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
-def quarantine_job(spark: SparkSession, lines_path: str, quarantine_out: str, clean_out: str) -> DataFrame:
+def quarantine_job(spark: SparkSession, lines_path: str | DataFrame, quarantine_out: str, clean_out: str) -> DataFrame:
     """Write malformed records to their own table and the rest as clean records."""
     lines = _lines(spark, lines_path)
     C.quarantine_malformed_records(lines).write.mode("errorifexists").parquet(quarantine_out)
@@ -150,14 +171,19 @@ def load_tuples_job(spark: SparkSession, tuples: DataFrame, store_root: str, kin
     return publish_store(metrics.upsert_metrics(_current_store(spark, store_root), incoming, order="_order"), store_root)
 
 
-def refresh_metrics_job(spark: SparkSession, lines_path: str, store_root: str, run_time: Column | None = None) -> str:
+def load_report_folder_job(spark: SparkSession, folder: str, store_root: str) -> str:
+    """Load a folder of report text, all four kinds, into the current store; new snapshot."""
+    return publish_store(metrics.load_all_kinds(read_report_texts(spark, folder), _current_store(spark, store_root)), store_root)
+
+
+def refresh_metrics_job(spark: SparkSession, lines_path: str | DataFrame, store_root: str, run_time: Column | None = None) -> str:
     """Compute the four reports from one scan and upsert them; new snapshot."""
     store = _current_store(spark, store_root)
     return publish_store(refresh.refresh_metrics(_lines(spark, lines_path), store, run_time), store_root)
 
 
 def refresh_metrics_from_clean_job(
-    spark: SparkSession, lines_path: str, store_root: str, run_time: Column | None = None
+    spark: SparkSession, lines_path: str | DataFrame, store_root: str, run_time: Column | None = None
 ) -> str:
     store = _current_store(spark, store_root)
     clean = C.clean_records(_lines(spark, lines_path))
@@ -172,7 +198,7 @@ REPORT_JOBS = {
 }
 
 
-def refresh_metrics_via_text_job(spark: SparkSession, lines_path: str, text_root: str, store_root: str) -> str:
+def refresh_metrics_via_text_job(spark: SparkSession, lines_path: str | DataFrame, text_root: str, store_root: str) -> str:
     """The text route: four tuple-text folders, then the four loaders, one snapshot."""
     store = _current_store(spark, store_root)
     loaded = []
@@ -199,7 +225,7 @@ def merge_export_job(spark: SparkSession, new_lines: DataFrame, table_root: str,
     return write_snapshot(versions.merge_versions(current, incoming), table_root)
 
 
-def export_file_audit_job(spark: SparkSession, lines_path: str, out: str) -> DataFrame:
+def export_file_audit_job(spark: SparkSession, lines_path: str | DataFrame, out: str) -> DataFrame:
     """Write the per-file summary and return the files whose header count is not 1."""
     summary = versions.export_file_summary(_lines(spark, lines_path))
     summary.write.mode("errorifexists").parquet(out)

@@ -156,9 +156,11 @@ def parsed_records(lines: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     return kept.withColumn("field_count", F.size("fields"))
 
 
-def clean_fields(parsed: DataFrame) -> DataFrame:
+def clean_fields(parsed: DataFrame, more: dict[str, int] | None = None) -> DataFrame:
     """Trim the named fields and normalise the dates of parsed records.
 
+    ``more`` names further fields by their position.
+
     Keeps ``export_file``, ``exported_at``, ``field_count`` and ``unclosed``
     next to the clean columns, for the jobs that need them.
     """
@@ -166,7 +168,7 @@ def clean_fields(parsed: DataFrame) -> DataFrame:
     def fld(pos: int) -> Column:
         return F.coalesce(jtrim(F.get(F.col("fields"), pos)), F.lit(""))
 
-    cols = {name: fld(pos) for name, pos in FIELDS.items()}
+    cols = {name: fld(pos) for name, pos in (FIELDS | (more or {})).items()}
     cols["complaint_date"] = normalise_date(cols["complaint_date"])
     cols["resolved_date"] = normalise_date(cols["resolved_date"])
     return parsed.select(
@@ -179,9 +181,9 @@ def clean_fields(parsed: DataFrame) -> DataFrame:
     )
 
 
-def clean_records(lines: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+def clean_records(lines: DataFrame, chunk: int = DEFAULT_CHUNK, more: dict[str, int] | None = None) -> DataFrame:
     """Clean complaint records with their file, export time and field count."""
-    return clean_fields(parsed_records(lines, chunk))
+    return clean_fields(parsed_records(lines, chunk), more)
 
 
 def clean_complaint_export(lines: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:

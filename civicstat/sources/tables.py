@@ -35,8 +35,3 @@ def report_tuples(spark: SparkSession, tables_dir: str) -> DataFrame:
 def metrics_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current keyed metrics store, one row per row key."""
     return read_table(spark, tables_dir, METRICS_SNAPSHOT)
-
-
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a text file or folder of text files as a ``value`` column of lines."""
-    return spark.read.text(path)
