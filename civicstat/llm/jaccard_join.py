@@ -14,8 +14,9 @@ first few of each, its prefix, so only sets that do so are compared:
 
 Thousands of near copies of one text are thus joined through their pivot and
 never paired with each other, but no link between two components is missed.
-Candidates must fit in size and share enough of their prefixes before their
-whole texts are compared exactly.  Sets are named by 64-bit hashes.
+Candidates must fit in size, share enough of their prefixes and have parity
+signatures that differ little before their whole texts are compared exactly.
+Sets are named by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ RARITY_BITS = 22
 FILTER_BITS = 22
 #: From so many documents on, a shingle counts as common.
 COMMON = 2
+#: 64-bit words of a set's signature, whose bits say whether an odd number of shingles falls on them.
+SIGNATURE_WORDS = 8
 #: A partition's shingles are searched for repeats in runs of about this many.
 RUN = 4_000_000
 
@@ -91,7 +94,7 @@ def rarity_classes(documents: DataFrame, size: int) -> np.ndarray:
 
 
 def prefixes(documents: DataFrame, classes: np.ndarray, size: int, percent: int) -> DataFrame:
-    """Per document: size and hash of its shingle set, and the set's prefix."""
+    """Per document: size, hash and signature of its shingle set, and the set's prefix."""
     rows = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,17 +106,20 @@ def prefixes(documents: DataFrame, classes: np.ndarray, size: int, percent: int)
                     rank = classes[shingles >> np.uint64(64 - RARITY_BITS)]
                     first = np.argsort(rank, kind="stable")[: n - -(-percent * n // 100) + 1]
                     prefix = shingles[first].view(np.int64)
-                    found.append((n, _name(shingles), _name(prefix), int((rank[first] == 0).sum()), prefix))
-                n, node, group, rare, prefix = zip(*found, strict=True)
+                    found.append((n, _name(shingles), _name(prefix), int((rank[first] == 0).sum()), _signature(shingles), prefix))
+                n, node, group, rare, signature, prefix = zip(*found, strict=True)
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], part["row_key"], pa.array(n, pa.int64()), pa.array(node, pa.int64()),
-                     pa.array(group, pa.int64()), pa.array(rare, pa.int64()), pa.array(prefix, pa.list_(pa.int64()))],
-                    names=["doc_id", "row_key", "n_shingles", "node", "prefix_key", "rare", "prefix"],
+                     pa.array(group, pa.int64()), pa.array(rare, pa.int64()), pa.array(signature, pa.list_(pa.int64())),
+                     pa.array(prefix, pa.list_(pa.int64()))],
+                    names=["doc_id", "row_key", "n_shingles", "node", "prefix_key", "rare", "signature", "prefix"],
                 )
 
     doc_id = documents.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(
-        run, f"doc_id {doc_id}, row_key long, n_shingles long, node long, prefix_key long, rare long, prefix array<long>"
+        run,
+        f"doc_id {doc_id}, row_key long, n_shingles long, node long, prefix_key long, rare long, "
+        "signature array<long>, prefix array<long>",
     )
 
 
@@ -122,6 +128,17 @@ def _name(shingles: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def _signature(shingles: np.ndarray) -> np.ndarray:
+    """For each of a fixed number of bits, whether an odd number of shingles falls on it.
+
+    Each shingle that only one of two sets has changes one bit, so signatures
+    never differ in more bits than the sets do in shingles.
+    """
+    bits = 64 * SIGNATURE_WORDS
+    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _likely_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose ``row_key`` may be among ``keys``, so that few texts are shuffled for a join.
 
@@ -190,9 +207,9 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     # 1. Groups of equal size and prefix, indexed by the prefix of their leader.
     leaders = filled.groupBy("n_shingles", "prefix_key").agg(F.min("node").alias("leader"), F.min("row_key").alias("row_key"))
     members = stored(
-        filled.select("n_shingles", "prefix_key", "node", "row_key", "rare")
+        filled.select("n_shingles", "prefix_key", "node", "row_key", "rare", "signature")
         .join(leaders.select("n_shingles", "prefix_key", "leader"), ["n_shingles", "prefix_key"])
-        .groupBy("leader", "node", "n_shingles", "rare").agg(F.min("row_key").alias("row_key")),
+        .groupBy("leader", "node", "n_shingles", "rare", "signature").agg(F.min("row_key").alias("row_key")),
         "shingle-groups",
     )
     entries = filled.join(leaders.select("row_key", "leader"), "row_key").select("leader", F.explode("prefix").alias("token"))
@@ -209,17 +226,25 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
             (100 + percent) * (tokens + after) >= percent * (x + y)
         )
 
+    def alike(x: Column, y: Column, sizes: Column) -> Column:
+        """Whether sets with these signatures can overlap enough; true where one is null."""
+        differ = sum(F.bit_count(x[i].bitwiseXOR(y[i])) for i in range(SIGNATURE_WORDS))
+        return F.coalesce((100 + percent) * differ <= (100 - percent) * sizes, F.lit(True))
+
     # 2. Each index entry's pivot, and each group's leader.
-    groups = members.groupBy("leader").agg(F.max("n_shingles").alias("n_shingles"), F.min("rare").alias("rare"))
-    pivots = index.join(groups, "leader").groupBy("token").agg(
+    groups = members.where(F.col("leader") == F.col("node")).select("leader", "n_shingles", "rare", "signature")
+    pivots = index.join(groups.select("leader", "rare"), "leader").groupBy("token").agg(
         F.min_by("leader", F.shiftleft("rare", 40) + F.shiftrightunsigned("leader", 24)).alias("pivot")
     )
     to_pivot = (
         index.join(pivots, "token").where(F.col("leader") != F.col("pivot"))
         .groupBy("leader", "pivot").agg(F.count(F.lit(1)).alias("tokens"))
-        .join(groups.select("leader", "n_shingles"), "leader")
-        .join(groups.select(F.col("leader").alias("pivot"), F.col("n_shingles").alias("pivot_size")), "pivot")
+        .join(groups.select("leader", "n_shingles", "signature"), "leader")
+        .join(groups.select(
+            F.col("leader").alias("pivot"), F.col("n_shingles").alias("pivot_size"), F.col("signature").alias("pivot_signature")
+        ), "pivot")
         .where(fits(F.col("n_shingles"), F.col("pivot_size"), F.col("tokens")))
+        .where(alike(F.col("signature"), F.col("pivot_signature"), F.col("n_shingles") + F.col("pivot_size")))
         .select(F.col("pivot").alias("a"), F.col("leader").alias("b"))
     )
     to_leader = members.where(F.col("node") != F.col("leader")).select(F.col("leader").alias("a"), F.col("node").alias("b"))
@@ -227,24 +252,31 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     found = connected_components(links)
     # 3. Pairs that share an entry but no component yet.
     units = stored(
-        members.join(found, "node", "left").select("leader", "node", "n_shingles", F.coalesce("component", "node").alias("component")),
+        members.join(found, "node", "left").select(
+            "leader", "node", "n_shingles", "signature", F.coalesce("component", "node").alias("component")
+        ),
         "shingle-units",
     )
     several = units.groupBy("leader").agg(F.min("component").alias("least"), F.max("component").alias("most"))
     within = several.where(F.col("least") != F.col("most")).select("leader", F.col("leader").alias("token"))
-    held = index.unionByName(within).join(units.select("leader", "n_shingles", "component").distinct(), "leader")
+    # The sets of a group that are in one component are one unit; it has a signature if it is a single set.
+    single = F.min("node") == F.max("node")
+    held = index.unionByName(within).join(
+        units.groupBy("leader", "n_shingles", "component").agg(F.when(single, F.min("signature")).alias("signature")), "leader"
+    )
     mixed = (
         held.groupBy("token", "component").agg(F.count(F.lit(1)).alias("rows"))
         .groupBy("token").agg(F.max_by("component", "rows").alias("home"), F.count(F.lit(1)).alias("components"))
         .where(F.col("components") > 1).select("token", "home")
     )
     unit = F.struct("leader", "component", "n_shingles").alias("unit")
-    open_ = stored(held.join(mixed, "token").select("token", unit, (F.col("component") == F.col("home")).alias("at_home")), "open-entries")
+    open_ = stored(held.join(mixed, "token").select("token", unit, "signature", (F.col("component") == F.col("home")).alias("at_home")), "open-entries")
     x, y = F.col("x.unit"), F.col("y.unit")
     pairs = (
         open_.where(~F.col("at_home")).alias("x").join(open_.alias("y"), "token")
         .where((x["component"] != y["component"]) & (F.col("y.at_home") | (x < y)))  # each pair once
         .where(fits(x["n_shingles"], y["n_shingles"], F.least(x["n_shingles"], y["n_shingles"])))
+        .where(alike(F.col("x.signature"), F.col("y.signature"), x["n_shingles"] + y["n_shingles"]))
         .groupBy(F.least(x, y).alias("x"), F.greatest(x, y).alias("y")).agg(F.count(F.lit(1)).alias("tokens"))
         .where((F.col("x.leader") == F.col("y.leader")) | fits(F.col("x.n_shingles"), F.col("y.n_shingles"), F.col("tokens")))
     )

@@ -62,3 +62,12 @@ def test_long_texts_are_hashed_in_blocks_like_short_ones(monkeypatch):
     whole = shingles.shingle_sets(texts, 3)
     monkeypatch.setattr(shingles, "BLOCK", 64)
     assert all(np.array_equal(a, b) for a, b in zip(whole, shingles.shingle_sets(texts, 3), strict=True))
+
+
+def test_signatures_differ_in_no_more_bits_than_the_sets_in_shingles():
+    rng = np.random.default_rng(3)
+    for shared, own in [(0, 1), (50, 7), (400, 90), (3000, 2000)]:
+        both, x, y = (rng.integers(0, 1 << 63, n, dtype=np.uint64) for n in (shared, own, own // 2))
+        a, b = (jaccard_join._signature(np.concatenate([both, s])) for s in (x, y))
+        differ = sum(int(d).bit_count() for d in (a ^ b).view(np.uint64))
+        assert 0 < differ <= len(x) + len(y)
