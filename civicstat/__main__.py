@@ -110,10 +110,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "seed":
         print(jobs.publish_store(spark.read.parquet(args.metrics), args.store))
     elif args.command == "clean":
-        if args.quarantine:
-            jobs.quarantine_job(spark, args.lines, args.quarantine, args.out)
-        else:
-            jobs.clean_export_job(spark, args.lines, args.out)
+        jobs.clean_export_job(spark, args.lines, args.out, args.quarantine)
     elif args.command == "audit":
         for row in jobs.export_file_audit_job(spark, args.lines, args.out).collect():
             print(f"{row.export_file}\t{row.header_lines} header lines")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from civicstat.operators import history, metrics, refresh, reports, versions
 from civicstat.operators.prepare import BUCKET, DROP
+from civicstat.scratch import stored
 from civicstat.sinks.snapshots import read_current, write_snapshot
 from civicstat.sinks.text import read_tuple_text, write_tsv, write_tuples
 from civicstat.sources import clean as C
@@ -122,21 +123,31 @@ def complaint_history_job(spark: SparkSession, new_lines: DataFrame, table_root:
     return write_snapshot(history.complaint_history(C.clean_records(new_lines), earlier), table_root)
 
 
-def clean_export_job(spark: SparkSession, lines_path: str | DataFrame, out: str) -> DataFrame:
-    """Write the clean records as a new Parquet table."""
-    cleaned = C.clean_complaint_export(_lines(spark, lines_path))
-    cleaned.write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+def _without_malformed(lines: DataFrame, quarantine_out: str) -> DataFrame:
+    """Write the malformed records to their own table and return the others; the lines are parsed once."""
+    parsed = stored(C.parsed_records(lines), "parsed-records")
+    C.quarantine_parsed(parsed).write.mode("errorifexists").parquet(quarantine_out)
+    return C.well_formed(parsed)
 
 
-def quarantine_job(spark: SparkSession, lines_path: str | DataFrame, quarantine_out: str, clean_out: str) -> DataFrame:
-    """Write malformed records to their own table and the rest as clean records."""
+def clean_export_job(
+    spark: SparkSession, lines_path: str | DataFrame, out: str, quarantine_out: str | None = None
+) -> DataFrame:
+    """Write the clean records as a new Parquet table; with ``quarantine_out``, malformed ones go there instead."""
     lines = _lines(spark, lines_path)
-    C.quarantine_malformed_records(lines).write.mode("errorifexists").parquet(quarantine_out)
-    bad = spark.read.parquet(quarantine_out).select("line_id")
-    good = C.clean_complaint_export(lines).join(bad, "line_id", "left_anti")
-    good.write.mode("errorifexists").parquet(clean_out)
-    return spark.read.parquet(clean_out)
+    parsed = _without_malformed(lines, quarantine_out) if quarantine_out else C.parsed_records(lines)
+    C.clean_fields(parsed).select(*C.CLEAN_COLUMNS).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
+def quarantine_job(spark: SparkSession, lines_path: str | DataFrame, quarantine_out: str, rest_out: str) -> DataFrame:
+    """Write malformed records to their own table and the rest, unchanged, to another.
+
+    The rest keeps its record text and parsed fields; ``clean_fields`` turns
+    it into clean records.
+    """
+    _without_malformed(_lines(spark, lines_path), quarantine_out).write.mode("errorifexists").parquet(rest_out)
+    return spark.read.parquet(rest_out)
 
 
 # --- metrics store ---------------------------------------------------------

@@ -152,7 +152,9 @@ def parsed_records(lines: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     # Filter on the first field alone, so the full split runs only on kept records.
     first = jtrim(F.regexp_replace(first_csv_field(F.col("record")), "^\ufeff", ""))
     keep = (jtrim("record") != "") & ~F.coalesce(first == HEADER_PREFIX, F.lit(False))
-    kept = records.where(keep).withColumn("fields", csv_fields(F.col("record")))
+    # A comma that ends an unclosed quoted field is text: closing the quote keeps it from starting another field.
+    closed = F.when(F.col("unclosed") & F.col("record").endswith(","), F.concat("record", F.lit('"'))).otherwise(F.col("record"))
+    kept = records.where(keep).withColumn("fields", csv_fields(closed))
     return kept.withColumn("field_count", F.size("fields"))
 
 
@@ -200,19 +202,28 @@ def quarantine_malformed_records(lines: DataFrame, chunk: int = DEFAULT_CHUNK) -
     return quarantine_parsed(parsed_records(lines, chunk))
 
 
-def quarantine_parsed(parsed: DataFrame) -> DataFrame:
-    """The malformed records among already parsed records, with the reason."""
-    reason = (
+def _fault() -> Column:
+    """Why a parsed record is malformed, else NULL."""
+    return (
         F.when(F.col("unclosed"), F.lit("unclosed_quote"))
         .when(F.col("field_count") < MIN_FIELDS, F.lit("short_row"))
         .when(F.col("field_count") > MAX_FIELDS, F.lit("too_many_fields"))
     )
+
+
+def quarantine_parsed(parsed: DataFrame) -> DataFrame:
+    """The malformed records among already parsed records, with the reason."""
     flagged = parsed.select(
-        "line_id", "export_file", reason.alias("reason"), F.col("field_count").cast("int"), "record"
+        "line_id", "export_file", _fault().alias("reason"), F.col("field_count").cast("int"), "record"
     )
     return flagged.where(F.col("reason").isNotNull())
 
 
+def well_formed(parsed: DataFrame) -> DataFrame:
+    """The parsed records that are not malformed, unchanged."""
+    return parsed.where(_fault().isNull())
+
+
 def clean_days() -> Column:
     """Calendar days from complaint to resolved date of clean records, else NULL."""
     start = F.when(F.col("complaint_date") != "", F.to_date("complaint_date", "MM/dd/yyyy"))

@@ -44,3 +44,11 @@ def test_quarantine_matches_brute_force(spark, scale):
             continue
         expected.append((r["line_id"], r["_export_file"], reason, r["_field_count"], r["_record"]))
     assert got == sorted(expected, key=repr)
+
+
+def test_comma_that_ends_an_unclosed_quote_starts_no_field(spark):
+    texts = {"a.csv": '1,Noise,"left open,', "b.csv": '1,Noise,', "c.csv": '1,"a,b",c'}  # made up for the test
+    rows = [(i, name, None, 1, text) for i, (name, text) in enumerate(texts.items())]
+    lines = spark.createDataFrame(rows, "line_id long, export_file string, exported_at timestamp, line_no long, line string")
+    found = {r.export_file: (r.reason, r.field_count) for r in quarantine_malformed_records(lines).collect()}
+    assert found == {"a.csv": ("unclosed_quote", 3), "b.csv": ("short_row", 3), "c.csv": ("short_row", 3)}

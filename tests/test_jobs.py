@@ -14,6 +14,7 @@ from civicstat.plans import jobs
 from civicstat.plans import reports as R
 from civicstat.sinks.snapshots import read_current, write_snapshot
 from civicstat.sinks.text import read_tuple_text
+from civicstat.sources.clean import parsed_records
 from tests.conftest import data_dir, rows_of
 
 TABLES = "sf0.001"
@@ -153,3 +154,21 @@ def test_read_tuples_and_reset(spark, tmp_out):
     _seed_store(spark, root)
     jobs.reset_metrics(spark, root)
     assert read_current(spark, root).count() == 0
+
+
+def test_quarantine_job_parts_the_records_and_leaves_the_rest_unchanged(spark, tmp_out):
+    bad, rest = os.path.join(tmp_out, "malformed"), os.path.join(tmp_out, "rest")
+    jobs.quarantine_job(spark, lines_path(), bad, rest)
+    parsed = parsed_records(spark.read.parquet(lines_path())).select("line_id", "record")
+    malformed = spark.read.parquet(bad)
+    assert rows_of(malformed) == rows_of(Q.quarantine_malformed_records(spark, data_dir(TABLES)))
+    parts = malformed.select("line_id", "record").unionByName(spark.read.parquet(rest).select("line_id", "record"))
+    assert malformed.count() > 0
+    assert rows_of(parts) == rows_of(parsed)
+
+
+def test_clean_job_leaves_quarantined_records_out(spark, tmp_out):
+    bad, out = os.path.join(tmp_out, "malformed"), os.path.join(tmp_out, "clean")
+    cleaned = jobs.clean_export_job(spark, lines_path(), out, bad)
+    everything = Q.clean_complaint_export(spark, data_dir(TABLES))
+    assert rows_of(cleaned) == rows_of(everything.join(spark.read.parquet(bad), "line_id", "left_anti"))
