@@ -53,14 +53,13 @@ def _misra_gries(k: int):
             vc = batch["address"].value_counts()
             total += int(len(batch))
             counts = vc if counts is None else counts.add(vc, fill_value=0)
+            if len(counts) > k:  # trimmed after each batch, so memory holds one batch and k counters
+                counts = counts.sort_values(ascending=False)
+                counts = counts.iloc[:k] - counts.iloc[k]
+                counts = counts[counts > 0]
         if counts is None or counts.empty:
             yield pd.DataFrame({"address": [None], "est": [total], "is_total": [True]})
             return
-        counts = counts.sort_values(ascending=False)
-        if len(counts) > k:
-            cut = counts.iloc[k]
-            counts = counts.iloc[:k] - cut
-            counts = counts[counts > 0]
         out = pd.DataFrame({"address": counts.index.astype(object), "est": counts.values.astype("int64"), "is_total": False})
         out = pd.concat([out, pd.DataFrame({"address": [None], "est": [total], "is_total": [True]})], ignore_index=True)
         yield out

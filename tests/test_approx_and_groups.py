@@ -8,8 +8,10 @@ import os
 import re
 from collections import Counter, defaultdict
 
+import pandas as pd
 import pytest
 
+from civicstat.operators.approx import _misra_gries
 from civicstat.plans import complaints as P
 from tests.brute_clean import clean
 from tests.conftest import data_dir
@@ -80,6 +82,15 @@ def test_heavy_hitters_bounds(spark, scale):
         assert abs(est - counts[a]) <= 0.001 * n
 
 
+def test_summary_over_many_batches_keeps_its_bound():
+    batches = [pd.DataFrame({"address": ["busy"] * 30 + [f"{b} {i}" for i in range(70)]}) for b in range(50)]
+    (found,) = _misra_gries(9)(iter(batches))
+    counts = found[~found["is_total"].astype(bool)].set_index("address")["est"]
+    assert len(counts) <= 9
+    assert 1500 - 5000 / 10 <= counts["busy"] <= 1500
+    assert found.loc[found["is_total"].astype(bool), "est"].tolist() == [5000]
+
+
 def _fold(a: str) -> str:
     return re.sub(r"\s+", " ", a.upper()).strip(" ")
 
