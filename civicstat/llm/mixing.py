@@ -4,26 +4,25 @@ Iterative proportional fitting rakes the tokens of each combination of source,
 language and topic until the totals of all three agree with their targets.  The
 ratio of raked to present tokens, scaled so that none exceeds one, is the
 probability with which a document of that combination is kept.
+
+Every value has a target of its own, however few tokens it holds.  Few
+combinations are raked in memory, many as tables.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from civicstat.scratch import stored
 
-#: Values that hold less than this share of all tokens are raked together, so
-#: that each column has about 100 values at most.
-SMALLEST = 0.01
-OTHER = "(other)"
-
-
-def flattened(share: np.ndarray, power: float = 0.8) -> np.ndarray:
-    """Targets that favour small values: present shares to a power, made to add up to 1."""
-    target = share**power
-    return target / target.sum()
+#: Up to so many possible combinations of values are raked in memory.
+IN_MEMORY = 100_000
+#: Present shares to this power are the targets of columns without given ones; it favours small values.
+POWER = 0.8
 
 
 def rake(tokens: np.ndarray, targets: list[np.ndarray], close: float = 1e-6) -> np.ndarray:
@@ -50,61 +49,114 @@ def rake(tokens: np.ndarray, targets: list[np.ndarray], close: float = 1e-6) ->
     return cells
 
 
-def sampling_rates(documents: DataFrame, columns: dict[str, Column], tokens: Column,
-                   targets: dict[str, dict[str, float]] | None = None) -> tuple[list[dict[str, int]], np.ndarray]:
-    """The numbered values of each column, and the rate of every combination of them.
+def rake_tables(cells: DataFrame, wanted: dict[str, DataFrame], close: float = 1e-6) -> DataFrame:
+    """What ``rake`` does, for any number of combinations: ``cells`` with a column ``factor``.
 
-    ``targets`` gives the wanted share of each value by column; a column without
-    targets gets flattened shares.  Values too small for a number of their own,
-    and those without a target, go by the last number.
+    ``cells`` has their values and their ``share`` of all tokens; ``wanted`` has
+    the ``target`` of each value by column.  Only a factor for each value is
+    stored between the steps.
     """
+    factors = {name: target.select(name, F.lit(1.0).alias(f"{name} factor")) for name, target in wanted.items()}
+
+    def scaled(names: list[str]) -> tuple[DataFrame, Column]:
+        joined, factor = cells, F.lit(1.0)
+        for name in names:
+            joined, factor = joined.join(factors[name], name), factor * F.col(f"{name} factor")
+        return joined, factor
+
+    best, since = np.inf, 0
+    while since < 20:
+        wrong = 0.0
+        for name, target in wanted.items():
+            joined, factor = scaled([n for n in wanted if n != name])
+            total, seen = F.col("total"), Observation()
+            step = (
+                joined.groupBy(name).agg(F.sum(F.col("share") * factor).alias("total"))
+                .join(target, name).join(factors[name], name)
+                .observe(seen, F.max(F.abs(total * F.col(f"{name} factor") - F.col("target"))).alias("wrong"))
+                .select(name, F.when(total > 0, F.col("target") / total).otherwise(0.0).alias(f"{name} factor"))
+            )
+            factors[name] = stored(step, "mixing-factors")
+            wrong = max(wrong, seen.get["wrong"])
+        if wrong < close:
+            break
+        since = since + 1 if wrong > 0.99 * best else 0
+        best = min(best, wrong)
+    joined, factor = scaled(list(wanted))
+    return joined.select(*cells.columns, factor.alias("factor"))
+
+
+def _rake_in_memory(cells: DataFrame, wanted: dict[str, DataFrame]) -> DataFrame:
+    """``rake_tables`` for few combinations."""
+    targets = [target.collect() for target in wanted.values()]
+    numbers = [{row[0]: i for i, row in enumerate(rows)} for rows in targets]
+    rows = cells.select(*wanted, "share").collect()
+    at = tuple(np.array([known[row[i]] for row in rows]) for i, known in enumerate(numbers))
+    present = np.zeros([len(known) for known in numbers])
+    present[at] = [row["share"] for row in rows]
+    raked = rake(present, [np.array([row["target"] for row in rows]) for rows in targets])
+    factors = np.divide(raked, present, out=np.zeros_like(present), where=present > 0)[at]
+    schema = cells.select(*wanted, "share", F.lit(0.0).alias("factor")).schema
+    return cells.sparkSession.createDataFrame([(*row, float(x)) for row, x in zip(rows, factors, strict=True)], schema)
+
+
+def _target_shares(cells: DataFrame, name: str, given: dict[str, float] | None) -> tuple[DataFrame, int]:
+    """The target of each value of a column, and the number of values."""
+    if given:
+        listed = F.create_map(*[F.lit(x) for pair in given.items() for x in (pair[0], float(pair[1]))])
+        target = F.coalesce(F.try_element_at(listed, F.col(name)), F.lit(max(0.0, 1.0 - sum(given.values()))))
+    else:
+        target = F.pow("share", F.lit(POWER))
+    shares = cells.groupBy(name).agg(F.sum("share").alias("share"))
+    targets = stored(shares.select(name, F.when(F.col("share") > 0, target).otherwise(0.0).alias("target")), "mixing-targets")
+    total, values = targets.agg(F.sum("target"), F.count(F.lit(1))).first()
+    return targets.withColumn("target", F.col("target") / total), values
+
+
+def _key(value: Column, given: dict[str, float] | None) -> Column:
+    """The value that a document counts for; all those that given targets leave out are one."""
+    text = F.coalesce(value.cast("string"), F.lit(""))
+    if not given:
+        return text
+    others = max(given, key=len) + "+"  # longer than any listed value
+    return F.when(text.isin(list(given)), text).otherwise(F.lit(others))
+
+
+def sampling_rates(documents: DataFrame, keys: dict[str, Column], tokens: Column,
+                   targets: dict[str, dict[str, float]]) -> DataFrame:
+    """Every combination of ``keys`` that documents have, with its ``rate``."""
     cells = stored(
-        documents.select(*[F.coalesce(c.cast("string"), F.lit("")).alias(n) for n, c in columns.items()], tokens.alias("tokens"))
-        .groupBy(*columns).agg(F.sum("tokens").cast("double").alias("tokens")),
+        documents.select(*[key.alias(name) for name, key in keys.items()], tokens.alias("tokens"))
+        .groupBy(*keys).agg(F.sum("tokens").cast("double").alias("tokens")),
         "mixing-cells",
     )
-    total = cells.agg(F.sum("tokens")).first()[0] or 0.0
-    numbers, wanted = [], []
-    for name in columns:
-        given = (targets or {}).get(name)
-        large = cells.groupBy(name).agg(F.sum("tokens").alias("tokens")).where(F.col("tokens") >= SMALLEST * total)
-        values = sorted(given) if given else sorted(r[0] for r in large.collect())
-        numbers.append({v: i for i, v in enumerate(values)})
-        wanted.append(given)
-    numbered = cells.select(*[_number(F.col(n), numbers[i]).alias(n) for i, n in enumerate(columns)], "tokens")
-    present = np.zeros([len(x) + 1 for x in numbers])
-    for row in numbered.groupBy(*columns).agg(F.sum("tokens")).collect():
-        present[tuple(row[:-1])] = row[-1]
-    if not present.sum():
-        return numbers, np.ones_like(present)
-    aims = []
-    for axis, given in enumerate(wanted):
-        share = present.sum(axis=tuple(i for i in range(present.ndim) if i != axis)) / present.sum()
-        aim = np.array([given[v] for v in numbers[axis]] + [max(0.0, 1 - sum(given.values()))]) if given else flattened(share)
-        aim = np.where(share > 0, aim, 0)
-        aims.append(aim / aim.sum())
-    rates = np.divide(rake(present, aims), present / present.sum(), out=np.zeros_like(present), where=present > 0)
-    return numbers, rates / rates.max()
-
-
-def _number(value: Column, numbers: dict[str, int]) -> Column:
-    chosen = F.lit(len(numbers))
-    for known, number in numbers.items():
-        chosen = F.when(value == known, number).otherwise(chosen)
-    return chosen
+    total = cells.agg(F.sum("tokens")).first()[0]
+    if not total:
+        return cells.select(*keys, F.lit(1.0).alias("rate"))
+    cells = cells.select(*keys, (F.col("tokens") / total).alias("share"))
+    found = {name: _target_shares(cells, name, targets.get(name)) for name in keys}
+    wanted = {name: target for name, (target, _) in found.items()}
+    few = math.prod(values for _, values in found.values()) <= IN_MEMORY
+    raked = stored((_rake_in_memory if few else rake_tables)(cells, wanted), "mixing-rates")
+    rate = F.when(F.col("share") > 0, F.col("factor")).otherwise(0.0)
+    return raked.select(*keys, (rate / raked.agg(F.max(rate)).first()[0]).alias("rate"))
 
 
 def sample_mixture(documents: DataFrame, columns: dict[str, Column], tokens: Column,
                    targets: dict[str, dict[str, float]] | None = None, seed: int = 0) -> DataFrame:
     """The sampled documents, unchanged but for a column ``sampling_rate``.
 
-    Whether a document stays depends on its id, text and ``seed`` only.  Null
-    values form a combination of their own, as empty strings do.
+    ``targets`` gives the wanted share of each value by column; values it leaves
+    out share what remains.  In a column without targets each value is wanted by
+    its flattened share.  Whether a document stays depends on its id, text and
+    ``seed`` only.  Null values count as empty strings.
     """
-    numbers, rates = sampling_rates(documents, columns, tokens, targets)
-    place = F.lit(0)
-    for (_, column), known, size in zip(columns.items(), numbers, rates.shape, strict=True):
-        place = place * size + _number(F.coalesce(column.cast("string"), F.lit("")), known)
-    rate = F.element_at(F.lit([float(x) for x in rates.ravel()]), place + 1)
+    targets = targets or {}
+    keys = {f"mixing {name}": _key(column, targets.get(name)) for name, column in columns.items()}
+    rates = sampling_rates(documents, keys, tokens, {f"mixing {name}": given for name, given in targets.items()})
     chance = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 31)) / float(1 << 31)
-    return documents.withColumn("sampling_rate", rate).where(chance < F.col("sampling_rate"))
+    found = documents.withColumns(keys).join(rates.withColumnRenamed("rate", "mixing rate"), list(keys))
+    return (
+        found.where(chance < F.col("mixing rate")).withColumn("sampling_rate", F.col("mixing rate"))
+        .drop("mixing rate", *keys)
+    )

@@ -105,6 +105,20 @@ def test_sampled_shares(spark):
     assert mixing.sample_mixture(rows.limit(0), by, F.lit(1)).count() == 0
 
 
+@pytest.mark.parametrize("in_memory", [mixing.IN_MEMORY, 0])
+def test_small_values_have_targets_of_their_own(spark, monkeypatch, in_memory):
+    monkeypatch.setattr(mixing, "IN_MEMORY", in_memory)
+    small = F.concat(F.lit("small "), F.floor(F.col("id") / 2) % 200)
+    rows = spark.range(40_000).select(
+        F.col("id").alias("doc_id"), F.lit("x").alias("text"), F.when(F.col("id") % 2 == 0, "large").otherwise(small).alias("source"),
+        F.when(F.col("id") % 7 < 2, "fr").otherwise("en").alias("lang"))
+    kept = mixing.sample_mixture(rows, {"source": F.col("source"), "lang": F.col("lang")}, F.lit(1)).collect()
+    wanted = 0.5**0.8 / (0.5**0.8 + 200 * 0.0025**0.8)
+    assert sum(r.source == "large" for r in kept) / len(kept) == pytest.approx(wanted, abs=0.02)
+    wanted = (2 / 7) ** 0.8 / ((2 / 7) ** 0.8 + (5 / 7) ** 0.8)
+    assert sum(r.lang == "fr" for r in kept) / len(kept) == pytest.approx(wanted, abs=0.02)
+
+
 def test_preferences(spark):
     # Made-up chat turns.
     hello, yes, no = ("user", "Hello"), ("assistant", "Yes"), ("assistant", "No")
