@@ -196,10 +196,11 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
 
     Two documents are linked if 100 * shared shingles >= percent * all shingles
     of both.  Returns per document: doc_id, row_key (a hash of id and text),
-    n_shingles, node (equal for equal sets) and component_id, the smallest
-    doc_id that links lead to.  Documents without words are linked with nothing.
-    Rows that repeat an id are separate documents; a component whose ids are
-    all null has a null component_id.
+    n_shingles, node (equal for equal sets), component (the smallest node that
+    links lead to) and component_id, the smallest doc_id of the component.
+    Documents without words are linked with nothing and have a null component.
+    Rows that repeat an id are separate documents, so components can have the
+    same component_id; where all ids are null, it is null.
     """
     sets = stored(prefixes(documents, rarity_classes(documents, size), size, percent), "shingle-sets")
     filled = sets.where(F.col("n_shingles") > 0)
@@ -294,9 +295,10 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
         "component", F.coalesce("component", "node")
     )
     names = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    columns = ["doc_id", "row_key", "n_shingles", "node", "component_id"]
+    columns = ["doc_id", "row_key", "n_shingles", "node", "component", "component_id"]
     return placed.join(names, "component").select(*columns).unionByName(
-        sets.where(F.col("n_shingles") == 0).withColumn("component_id", F.col("doc_id")).select(*columns)
+        sets.where(F.col("n_shingles") == 0)
+        .withColumns({"component": F.lit(None).cast("long"), "component_id": F.col("doc_id")}).select(*columns)
     )
 
 
@@ -307,9 +309,7 @@ def one_per_component(documents: DataFrame, size: int = 5, percent: int = 80) ->
     """
     found = stored(near_duplicates(documents, size, percent), "shingle-components")
     filled = found.where(F.col("n_shingles") > 0)
-    # A component is named by its smallest id; without ids, by its set.
-    group = F.coalesce(F.col("component_id").cast("string"), F.concat(F.lit("set "), F.col("node")))
-    chosen = filled.groupBy(group.alias("group")).agg(
+    chosen = filled.groupBy("component").agg(
         F.min_by("row_key", F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("_kept")
     )
     rows = filled.groupBy("row_key").agg(F.count(F.lit(1)).alias("_rows"))

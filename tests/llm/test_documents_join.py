@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from civicstat.llm import jaccard_join, shingles
 from tests.llm.helpers import ODD, documents, prose
@@ -57,6 +58,15 @@ def test_one_document_of_each_component_stays(spark):
     assert jaccard_join.one_per_component(frame.limit(0)).count() == 0
 
 
+def test_different_texts_with_one_id_all_stay(spark):
+    texts = ["a b c d e f", "u v w x y z", "A B C d e f", "one two three four five six"]
+    frame = documents(spark, texts).withColumn("doc_id", F.col("doc_id") % 2)
+    numbered_anew = frame.withColumn("doc_id", F.lit(0).cast("long"))
+    for rows in (frame, numbered_anew, frame.withColumn("doc_id", F.lit(None).cast("long"))):
+        kept = jaccard_join.one_per_component(rows).collect()
+        assert sorted(r.text.lower() for r in kept) == sorted({t.lower() for t in texts})
+
+
 def test_long_texts_are_hashed_in_blocks_like_short_ones(monkeypatch):
     texts = [prose(random.Random(k), "fr", 300) for k in range(3)] + [None, "", "b" * 500]
     whole = shingles.shingle_sets(texts, 3)
