@@ -1,12 +1,18 @@
-"""Licences named in texts, found by a positional index of their rarest words.
+"""Licences named in texts, found by positional indexes of their rarest words.
 
-A licence is known by a notice and a key phrase inside it.  From every text
+A licence is known by short notices and by its own text and file headers.
+
+Short notices: a notice has a key phrase inside it.  From every text
 only the words that occur in notices are kept, with their places.  How many
 texts hold each of these words gives its inverse document frequency; each
 phrase is looked up by its rarest word.  Where that word stands, all other words
 of the phrase must stand at their relative places.  The share of the notice's
 words found around the phrase is the score.
 
+Licence texts and headers: every run of ``PASSAGE`` words is looked up, so parts
+of a licence and edited copies are found too.  A passage that several licences
+have in common names none of them.
+
 Only built-in DataFrame functions are used.
 """
 
@@ -14,11 +20,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from importlib.resources import files
 from operator import add, and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicstat.llm.decontamination import scan
 from civicstat.llm.words import words
 from civicstat.scratch import stored
 
@@ -46,9 +54,54 @@ LICENCES = [
     Licence("bsd", "redistributions in binary form must reproduce", "redistributions in binary form must reproduce the above copyright notice"),
 ]
 
+#: Words in a passage: as many as it takes from "GNU" to the version in the header of a file under the GPL.
+PASSAGE = 14
+_GNU = "{} general public license as published by the free software foundation {} of the license"
+#: File headers and full names by label; those shorter than a passage must stand as a whole.
+HEADERS = [
+    *[(label, _GNU.format(name, f"{either}version {version}"))
+      for label, name, version in [
+          ("gpl-2", "gnu", "2"), ("gpl-3", "gnu", "3"), ("lgpl", "gnu lesser", "2 1"), ("lgpl", "gnu lesser", "3"),
+          ("lgpl", "gnu library", "2"), ("agpl", "gnu affero", "3")]
+      for either in ("either ", "")],
+    ("mpl-2", "mozilla public license v 2 0"),
+    ("cc-by-nc", "creative commons attribution noncommercial"),
+    ("cc-by-nc", "creative commons attribution non commercial"),
+    ("cc-by-sa", "creative commons attribution sharealike"),
+    ("cc-by-sa", "creative commons attribution share alike"),
+]
+
+
+def licence_texts() -> list[tuple[str, str]]:
+    """Label and text of whole licences and of headers.
+
+    A file is named after its label, or after several whose licences have most of it in common.
+    """
+    whole = sorted((x for x in files("civicstat.llm").joinpath("licence_texts").iterdir()), key=lambda x: x.name)
+    return [(label, x.read_text("utf-8")) for x in whole for label in x.name.removesuffix(".txt").split(",")] + HEADERS
+
+
+def passages_found(documents: DataFrame, texts: list[tuple[str, str]]) -> DataFrame:
+    """Per document with a passage of one licence only: row_key, the labels and the largest share of a text's passages."""
+    spark = documents.sparkSession
+    items = stored(spark.createDataFrame([(i, *x) for i, x in enumerate(texts)], "item_id int, label string, text string"), "licence-texts")
+    n_words = F.size(words(F.col("text")))
+    known = items.select("item_id", "label", F.greatest(n_words - (PASSAGE - 1), F.lit(1)).alias("passages"))
+    found = stored(scan(documents, items, PASSAGE)[1].distinct().join(known, "item_id"), "licence-passages")
+    own = (
+        found.groupBy("row_key", "start", "length").agg(F.min("label").alias("label"), F.max("label").alias("last"))
+        .where(F.col("label") == F.col("last")).select("row_key", "label").distinct()
+    )
+    shares = found.groupBy("row_key", "label", "item_id").agg(F.least(F.count(F.lit(1)) / F.max("passages"), F.lit(1.0)).alias("share"))
+    return stored(
+        own.join(shares, ["row_key", "label"]).groupBy("row_key")
+        .agg(F.collect_set("label").alias("passage_labels"), F.max("share").alias("passage_share")),
+        "licence-labels",
+    )
+
 
 def licence_words(documents: DataFrame, licences: list[Licence]) -> DataFrame:
-    """Per document: id, number of words, and the licence words with their places."""
+    """Per document: id, a hash of id and text, number of words, and the licence words with their places."""
     known = sorted({w for x in licences for w in x.notice.split()})
 
     def found(all_: Column) -> Column:
@@ -62,7 +115,9 @@ def licence_words(documents: DataFrame, licences: list[Licence]) -> DataFrame:
 
     # The lambda's argument holds the words, so that they are split once per text.
     once = F.transform(F.array(words(F.lower("text"))), found)[0]
-    return documents.select("doc_id", once.alias("x")).select("doc_id", "x.n_words", "x.found")
+    return documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), once.alias("x")).select(
+        "doc_id", "row_key", "x.n_words", "x.found"
+    )
 
 
 def _stand(found: Column, start: Column, expected: list[str]) -> list[Column]:
@@ -88,13 +143,15 @@ def notice_share(found: Column, licence: Licence, starts: Column) -> Column:
     return F.coalesce(F.array_max(F.transform(starts, share)), F.lit(0.0))
 
 
-def scan_licences(documents: DataFrame, licences: list[Licence] = LICENCES) -> DataFrame:
-    """Per document: the licences it names.
+def scan_licences(documents: DataFrame, licences: list[Licence] = LICENCES,
+                  texts: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Per document: the licences it names or holds a passage of.
 
     Returns doc_id, n_words, starts (of the key phrases of ``counted`` licences,
-    words numbered from 0), counted_labels, labels (both distinct and sorted)
-    and score, the best share of a notice that was found, or 0.  Null and empty
-    texts name none.
+    words numbered from 0), counted_labels (of those phrases), labels (both
+    distinct and sorted) and score, the best share of a notice or licence text
+    that was found, or 0.  Null and empty texts name none.  ``texts`` are labels
+    with licence texts, by default those of ``licence_texts``.
     """
     kept = stored(licence_words(documents, licences), "licence-words")
     # A row for each word of the notices at most.
@@ -103,16 +160,18 @@ def scan_licences(documents: DataFrame, licences: list[Licence] = LICENCES) -> D
         .groupBy("word").count().collect()
     )
     names = [f"starts_{k}" for k in range(len(licences))]
-    placed = kept.select("*", *[phrase_starts(F.col("found"), x, often).alias(n) for n, x in zip(names, licences, strict=True)])
+    held = passages_found(documents, licence_texts() if texts is None else texts)
+    placed = kept.join(held, "row_key", "left").select("*", *[phrase_starts(F.col("found"), x, often).alias(n) for n, x in zip(names, licences, strict=True)])
 
-    def labels(chosen: list[Licence]) -> Column:
+    def labels(chosen: list[Licence], more: Column) -> Column:
         named = [F.when(F.size(n) > 0, x.label) for n, x in zip(names, licences, strict=True) if x in chosen]
-        return F.array_sort(F.array_distinct(F.array_compact(F.array(*named))))
+        return F.array_sort(F.array_distinct(F.concat(F.array_compact(F.array(*named)), more)))
 
     counted = [x for x in licences if x.counted]
+    none = F.array().cast("array<string>")
     return placed.select(
         "doc_id", "n_words",
         F.array_sort(F.concat(*[F.col(n) for n, x in zip(names, licences, strict=True) if x.counted])).alias("starts"),
-        labels(counted).alias("counted_labels"), labels(licences).alias("labels"),
-        F.greatest(*[notice_share(F.col("found"), x, F.col(n)) for n, x in zip(names, licences, strict=True)]).alias("score"),
+        labels(counted, none).alias("counted_labels"), labels(licences, F.coalesce("passage_labels", none)).alias("labels"),
+        F.greatest("passage_share", *[notice_share(F.col("found"), x, F.col(n)) for n, x in zip(names, licences, strict=True)]).alias("score"),
     )

@@ -67,6 +67,24 @@ def test_licences(spark):
     assert all(r.n_words == len(plain_words(texts[r.doc_id])) and 0 <= r.score <= 1 for r in rows.values())
 
 
+def test_licence_texts_and_headers(spark):
+    whole = {label: text for label, text in licences.licence_texts() if len(text) > 1000}
+    header = "under the terms of the GNU{} General Public License as published by\n# the Free Software Foundation, either version {} of the License, or"
+    texts = {
+        f"Copyright (c) 2020 A. B.\n\n{whole['mit']}": ["mit"],
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": ["mit"],
+        whole["mit"].replace("hereby", "herewith").replace("AUTHORS OR", "MAKERS OR"): ["mit"],
+        "GNU General Public License as published by the Free Software Foundation, either version 3": ["gpl-3"],
+        header.format("", 2): ["gpl-2"], header.format(" Affero", 3): ["agpl"], header.format(" Lesser", 3): ["lgpl"],
+        whole["apache-2"][3000:6000]: ["apache-2"], whole["gpl-3"][9000:12000]: [],  # the AGPL has this part as well
+        "the terms of the Mozilla Public License, v. 2.0": ["mpl-2"], "permission is granted free of charge": [],
+        "Creative Commons Attribution-ShareAlike 4.0": ["cc-by-sa"],
+    }
+    rows = {r.doc_id: r for r in licences.scan_licences(documents(spark, list(texts))).collect()}
+    assert [rows[i].labels for i in range(len(texts))] == list(texts.values())
+    assert rows[0].score == 1.0 and 0 < rows[1].score < 0.1
+
+
 def test_url_rules(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("a.b", "/x", "block")]
     urls = {
