@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstat.llm import (
-    compression, decontamination, jaccard_join, language_codes, licences, mixing, quality_kernel, toxicity, url_rules,
+    compression, decontamination, jaccard_join, language_codes, licences, line_dedup, mixing, quality_kernel, toxicity,
+    url_rules,
 )
 
 #: Hosts and paths whose pages are kept out or let in.
@@ -95,3 +96,9 @@ def licence_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array_min("starts").cast("long").alias("first_word"), F.array_max("starts").cast("long").alias("last_word"),
         F.array_join("counted_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score",
     )
+
+
+def line_dedup_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document keeps when repeated lines go, as a digest of the remaining text."""
+    found = line_dedup.without_repeated_lines(table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
