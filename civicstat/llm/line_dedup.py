@@ -21,15 +21,21 @@ from civicstat.scratch import stored
 
 BLANKS = " \t\n\x0b\x0c\r"
 #: Characters outside ASCII that may have a lower case of their own; those unknown to regular expressions may too.
-OTHER_CAPITALS = r"[[\p{IsUppercase}\p{Lt}\p{Cn}]&&[^\x00-\x7F]]"
+OTHER_CAPITALS = r"[[^\x00-\x7F]&&[\p{IsUppercase}\p{Lt}\p{Cn}]]"
 #: So many lines get the way for frequent ones; the sketch that finds them has ten times as many counters.
 FREQUENT = 1000
 
 
+def bare(line: Column) -> Column:
+    """A line without blanks at its ends."""
+    return F.trim(line, F.lit(BLANKS))
+
+
 def line_key(line: Column) -> Column:
-    """A line without blanks at its ends and with A-Z lower-cased, which is slow only where other capitals occur."""
-    bare = F.trim(line, F.lit(BLANKS))
-    return F.when(bare.rlike(OTHER_CAPITALS), folded(bare)).otherwise(F.lower(bare))
+    """A bare line with A-Z lower-cased, which is slow only where other capitals occur."""
+    line = bare(line)
+    capitals = (F.octet_length(line) != F.length(line)) & line.rlike(OTHER_CAPITALS)
+    return F.when(capitals, folded(line)).otherwise(F.lower(line))
 
 
 def _lines(text: Column) -> Column:
@@ -47,9 +53,10 @@ def keep_bitmaps(documents: DataFrame, least: int = 10) -> DataFrame:
     lines = _lines(F.col("text"))
     places = documents.where(F.col("doc_id").isNotNull()).select(
         "doc_id", F.xxhash64("text").alias("text_hash"), F.size(lines).alias("n_lines"), F.posexplode(lines).alias("place", "line")
-    ).withColumn("line", line_key(F.col("line"))).where(F.length("line") >= least)
+    ).where(F.length(bare(F.col("line"))) >= least)
+    key = line_key(F.col("line"))
     keys = stored(
-        places.select("doc_id", "text_hash", "n_lines", "place", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2")),
+        places.select("doc_id", "text_hash", "n_lines", "place", F.xxhash64(key).alias("h1"), F.xxhash64(F.lit(1), key).alias("h2")),
         "line-hashes",
     )
 

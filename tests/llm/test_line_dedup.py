@@ -57,5 +57,5 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
 
 def test_quick_folding_changes_nothing_but_ascii_capitals(spark):
     points = spark.range(0x110000).where("id not between 55296 and 57343").select(F.expr("decode(unhex(lpad(hex(id), 8, '0')), 'UTF-32')").alias("c"))
-    wrong = points.select("c", F.trim("c", F.lit(line_dedup.BLANKS)).alias("bare"), line_dedup.line_key(F.col("c")).alias("key"))
+    wrong = points.select("c", line_dedup.bare(F.col("c")).alias("bare"), line_dedup.line_key(F.col("c")).alias("key"))
     assert wrong.where((F.col("key") != F.col("bare")) & ~F.col("bare").rlike("^[A-Z]$")).collect() == []
