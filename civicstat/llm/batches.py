@@ -11,17 +11,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import civicstat
-
-# Functions travel to the executors whole, so the package need not be installed there.
-cloudpickle.register_pickle_by_value(civicstat)
-
 SLICE_BYTES = 2_000_000
 
 

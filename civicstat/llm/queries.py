@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstat.llm import (
-    compression, decontamination, jaccard_join, language_codes, licences, line_dedup, mixing, quality_kernel, toxicity,
-    url_rules,
+    centroids, compression, decontamination, jaccard_join, language_codes, licences, line_dedup, mixing, quality_kernel,
+    toxicity, url_rules,
 )
 
 #: Hosts and paths whose pages are kept out or let in.
@@ -102,3 +102,9 @@ def line_dedup_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each document keeps when repeated lines go, as a digest of the remaining text."""
     found = line_dedup.without_repeated_lines(table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def centroid_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every embedding, starting from eight that a hash of their ids picks."""
+    order = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256)
+    return centroids.cluster_vectors(table(spark, tables_dir, "embeddings"), order)
