@@ -11,10 +11,21 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
 
 
-def bounded(rows: DataFrame, key: str, most: int) -> DataFrame:
-    """About ``most`` of the rows, or all if there are fewer, chosen by a hash of ``key``."""
-    share = min(1.0, most / max(1, rows.count()))
-    return rows.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1_000_000)) < int(share * 1_000_000))
+def bounded(rows: DataFrame, key: str, most: int, by: str | None = None) -> DataFrame:
+    """About ``most`` of the rows, or all if there are fewer, chosen by a hash of ``key``.
+
+    With ``by``, about ``most`` rows for each of that column's values, of which
+    there should be few, as one number for each is sent to every task.
+    """
+    if by is None:
+        return rows.where(chosen(F.col(key), F.lit(max(1, rows.count())), most))
+    counts = rows.groupBy(by).agg(F.count(F.lit(1)).alias("_rows"))
+    return rows.join(F.broadcast(counts), by).where(chosen(F.col(key), F.col("_rows"), most)).drop("_rows")
+
+
+def chosen(key: Column, rows: Column, most: int) -> Column:
+    """True for about ``most`` keys out of ``rows``, however many these are."""
+    return F.xxhash64(F.lit("sample"), key).bitwiseAND((1 << 62) - 1) < (1 << 62) * F.least(F.lit(1.0), F.lit(most) / rows)
 
 
 def training_texts(documents: DataFrame, labels: DataFrame, label: str, most: int, tasks: int = 8) -> DataFrame:
@@ -25,8 +36,8 @@ def training_texts(documents: DataFrame, labels: DataFrame, label: str, most: in
     numbers a row and are bounded by ``most``, so they are broadcast.
     """
     known = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-    chosen = bounded(known, "doc_id", most).groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
+    sample = bounded(known, "doc_id", most).groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
     return (
-        documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
+        documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "text", "label")
         .repartition(tasks, "doc_id")
     )

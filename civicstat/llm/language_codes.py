@@ -7,8 +7,8 @@ classifier counts for a language by how often it was right on texts of that
 language which it had not learned from.  Texts between two codewords are
 flagged as ambiguous.
 
-Training needs the n-gram counts of each language only, which are summed per
-partition over a bounded sample of labelled texts.
+Training needs the n-gram counts of each language only.  Tasks count over a
+bounded sample of labelled texts, and Spark adds their counts up by language.
 """
 
 from __future__ import annotations
@@ -78,8 +78,8 @@ def margins(texts: list, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return total / np.maximum(grams, 1)[:, None], size
 
 
-def _per_partition(sample: DataFrame, seen: Callable[[list, list], dict]) -> dict[str, np.ndarray]:
-    """Sum what ``seen`` returns by language over the partitions of a bounded sample."""
+def _per_language(sample: DataFrame, seen: Callable[[list, list], dict]) -> dict[str, np.ndarray]:
+    """Sum what ``seen`` returns by language over a bounded sample."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
@@ -91,11 +91,17 @@ def _per_partition(sample: DataFrame, seen: Callable[[list, list], dict]) -> dic
             {"lang": pa.array(sums, pa.string()), "sums": pa.array([x.tobytes() for x in sums.values()], pa.binary())}
         )
 
-    total: dict[str, np.ndarray] = {}
-    for row in sample.mapInArrow(run, "lang string, sums binary").collect():
-        add = np.frombuffer(row.sums, dtype=np.float32)
-        total[row.lang] = total[row.lang] + add if row.lang in total else add
-    return total
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            lang = batch["lang"][:1]
+            for sums in batch["sums"]:
+                total = total + np.frombuffer(sums.as_py(), dtype=np.float32)
+        yield pa.RecordBatch.from_pydict({"lang": lang, "sums": [total.tobytes()]})
+
+    schema = "lang string, sums binary"
+    rows = sample.mapInArrow(run, schema).groupBy("lang").applyInArrow(add_up, schema).collect()
+    return {row.lang: np.frombuffer(row.sums, dtype=np.float32) for row in rows}
 
 
 def _counts(texts: list, langs: list) -> dict[str, np.ndarray]:
@@ -110,17 +116,17 @@ def _counts(texts: list, langs: list) -> dict[str, np.ndarray]:
     return found
 
 
-def fit(documents: DataFrame, most: int = 12_000, tasks: int = 8) -> LanguageModel:
+def fit(documents: DataFrame, most: int = 3_000, tasks: int = 8) -> LanguageModel:
     """Learn from the text and ``lang`` of documents that are not held out.
 
-    At most about ``most`` documents are used, spread over ``tasks`` partitions;
-    a quarter of them only serves to measure how far each bit can be trusted.
+    At most about ``most`` documents of each language are used, spread over ``tasks``
+    partitions; a quarter of them only serves to measure how far each bit can be trusted.
     Without any labelled text the model knows no language and answers ``und``.
     """
     known = documents.where(F.col("lang").isNotNull() & ~held_out(F.col("doc_id")) & F.col("text").isNotNull())
-    sample = bounded(known.select("doc_id", "text", "lang"), "doc_id", most).repartition(tasks, "doc_id")
+    sample = bounded(known.select("doc_id", "text", "lang"), "doc_id", most, by="lang").repartition(tasks, "doc_id")
     checking = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
-    counts = _per_partition(sample.where(~checking), _counts) or _per_partition(sample, _counts)
+    counts = _per_language(sample.where(~checking), _counts) or _per_language(sample, _counts)
     languages = sorted(counts)
     if not languages:
         return LanguageModel([], np.zeros((0, 0)), np.zeros((len(NGRAMS) << BITS, 1), np.float32), np.zeros((0, 0)))
@@ -141,7 +147,7 @@ def fit(documents: DataFrame, most: int = 12_000, tasks: int = 8) -> LanguageMod
                 found[lang] = found.get(lang, 0) + np.append(hit, 1).astype(np.float32)
         return found
 
-    checked = _per_partition(sample.where(checking), right)
+    checked = _per_language(sample.where(checking), right)
     trust = np.ones_like(code)
     for k, lang in enumerate(languages):
         if lang in checked:

@@ -99,8 +99,18 @@ def fit(documents: DataFrame, labels: DataFrame, most: int = 20_000, width: floa
             if total is not None:
                 yield pa.RecordBatch.from_pydict({"sums": [[x.tobytes() for x in total]]})
 
-        parts = [[np.frombuffer(x) for x in r.sums] for r in rows.mapInArrow(run, "sums array<binary>").collect()]
-        return [np.sum(x, axis=0) for x in zip(*parts, strict=True)]
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = None
+            for batch in batches:
+                for sums in batch["sums"]:
+                    new = [np.frombuffer(x.as_py()) for x in sums]
+                    total = new if total is None else [a + b for a, b in zip(total, new, strict=True)]
+            if total is not None:
+                yield pa.RecordBatch.from_pydict({"sums": [[x.tobytes() for x in total]]})
+
+        # One task adds up what the others found, a sum at a time.
+        found = rows.mapInArrow(run, "sums array<binary>").repartition(1).mapInArrow(add_up, "sums array<binary>").first()
+        return [np.frombuffer(x) for x in found.sums] if found else []
 
     moments = partition_sums(measured, lambda x, y: [x.sum(axis=0), (x**2).sum(axis=0), np.array([float(len(x))])])
     rng = np.random.default_rng(11)

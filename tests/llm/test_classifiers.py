@@ -7,8 +7,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from civicstat.llm import compression, language_codes, quality_kernel, toxicity
+from civicstat.llm import compression, labelled, language_codes, quality_kernel, toxicity
 from tests.llm.helpers import ODD, SYLLABLES, documents, prose
 
 
@@ -36,6 +37,20 @@ def test_language_of_odd_texts_and_without_labels(spark):
     assert language_codes.keep_identified(frame, known).count() == len(ODD) - 3
 
 
+def test_rare_language_is_learned(spark):
+    langs = ["de", "fr"] * 400 + ["en"] * 12
+    rng = random.Random(3)
+    frame = documents(spark, [prose(rng, x, 30) for x in langs], langs)
+    assert set(labelled.bounded(frame, "doc_id", 20, by="lang").toPandas()["lang"]) == {"de", "fr", "en"}
+    found = language_codes.identify_documents(frame, language_codes.fit(frame, most=20)).collect()
+    assert np.mean([r.lang_pred == langs[r.doc_id] for r in found]) > 0.97
+
+
+def test_sample_of_a_huge_corpus_is_not_empty(spark):
+    picked = spark.range(1_000_000).where(labelled.chosen(F.col("id"), F.lit(50_000_000_000), 2_000_000)).count()
+    assert 20 <= picked <= 65  # 40 of a million, as 2 million of 50 billion
+
+
 def test_codewords_are_apart_for_many_languages():
     code = language_codes.codewords(20)
     apart = (code.shape[1] - code @ code.T) / 2
