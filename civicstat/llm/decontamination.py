@@ -9,7 +9,8 @@ rarest shingle, so that one is enough as the window's prefix:
 2. Shingles are ordered by how often the documents hold them.  Each window is
    looked up by its rarest one, which gives the place where the window would
    have to start; places where it would not fit into the document are dropped.
-3. The window is there if all its shingles stand at their places.
+3. The window is there if all its shingles stand at their places.  Only places
+   around a rarest shingle are looked up, so common phrases add no work.
 
 Only built-in DataFrame functions are used.
 """
@@ -94,13 +95,22 @@ def windows_found(held: DataFrame, parts: DataFrame, width: int, window: int) ->
     candidates = held.join(anchors, "shingle").select(
         "row_key", "item_id", "item_key", "from", "length", "inside", (F.col("place") - F.col("offset")).alias("start")
     ).where(F.col("start") >= 0)
-    # All shingles along one shift between document and item.
-    shifted = held.join(parts.select("item_key", "item_place", "shingle"), "shingle").select(
-        "row_key", "item_key", (F.col("place") - F.col("item_place")).alias("shift"), "item_place"
+    candidates = stored(candidates.withColumn("shift", F.col("start") - F.col("from")), "benchmark-candidates")
+    # Where each item would lie in a document, and which of its shingles do stand there.
+    reach = candidates.groupBy("row_key", "item_key", "shift").agg(
+        F.min("from").alias("first"), F.max(F.col("from") + F.col("inside")).alias("end")
+    )
+    lying = (
+        reach.join(parts.select("item_key", "item_place", "shingle"), "item_key")
+        .where((F.col("item_place") >= F.col("first")) & (F.col("item_place") < F.col("end")))
+        .withColumn("place", F.col("item_place") + F.col("shift"))
+    )
+    along = (
+        lying.join(held, ["row_key", "place", "shingle"]).groupBy("row_key", "item_key", "shift")
+        .agg(F.collect_set("item_place").alias("places"))
     )
-    along = shifted.groupBy("row_key", "item_key", "shift").agg(F.collect_set("item_place").alias("places"))
     return (
-        candidates.withColumn("shift", F.col("start") - F.col("from")).join(along, ["row_key", "item_key", "shift"])
+        candidates.join(along, ["row_key", "item_key", "shift"])
         .where(F.size(F.array_intersect("places", F.sequence("from", F.col("from") + F.col("inside") - 1))) == F.col("inside"))
         .select("row_key", "item_id", "start", "length")
     )

@@ -2,8 +2,9 @@
 
 Iterative proportional fitting rakes the tokens of each combination of source,
 language and topic until the totals of all three agree with their targets.  The
-ratio of raked to present tokens, scaled so that none exceeds one, is the
-probability with which a document of that combination is kept.
+ratio of raked to present tokens, times the share of the corpus that is wanted,
+is how often a document of that combination is taken: below one a probability,
+above it a number of copies and a probability for one more.
 
 Every value has a target of its own, however few tokens it holds.  Few
 combinations are raked in memory, many as tables.
@@ -123,8 +124,8 @@ def _key(value: Column, given: dict[str, float] | None) -> Column:
 
 
 def sampling_rates(documents: DataFrame, keys: dict[str, Column], tokens: Column,
-                   targets: dict[str, dict[str, float]]) -> DataFrame:
-    """Every combination of ``keys`` that documents have, with its ``rate``."""
+                   targets: dict[str, dict[str, float]], keep: float, copies: float) -> DataFrame:
+    """Every combination of ``keys`` that documents have, with its ``rate``, ``keep`` on average and ``copies`` at most."""
     cells = stored(
         documents.select(*[key.alias(name) for name, key in keys.items()], tokens.alias("tokens"))
         .groupBy(*keys).agg(F.sum("tokens").cast("double").alias("tokens")),
@@ -138,14 +139,18 @@ def sampling_rates(documents: DataFrame, keys: dict[str, Column], tokens: Column
     wanted = {name: target for name, (target, _) in found.items()}
     few = math.prod(values for _, values in found.values()) <= IN_MEMORY
     raked = stored((_rake_in_memory if few else rake_tables)(cells, wanted), "mixing-rates")
-    rate = F.when(F.col("share") > 0, F.col("factor")).otherwise(0.0)
-    return raked.select(*keys, (rate / raked.agg(F.max(rate)).first()[0]).alias("rate"))
+    rate = F.when(F.col("share") > 0, F.least(F.col("factor") * keep, F.lit(float(copies)))).otherwise(0.0)
+    return raked.select(*keys, rate.alias("rate"))
 
 
 def sample_mixture(documents: DataFrame, columns: dict[str, Column], tokens: Column,
-                   targets: dict[str, dict[str, float]] | None = None, seed: int = 0) -> DataFrame:
+                   targets: dict[str, dict[str, float]] | None = None, keep: float = 0.5, copies: float = 4, seed: int = 0) -> DataFrame:
     """The sampled documents, unchanged but for a column ``sampling_rate``.
 
+    The mixture holds about the share ``keep`` of all tokens.  Documents that are
+    wanted more often than they occur are repeated, up to ``copies`` times; where
+    that is not enough, the mixture holds less of them than wanted.
+
     ``targets`` gives the wanted share of each value by column; values it leaves
     out share what remains.  In a column without targets each value is wanted by
     its flattened share.  Whether a document stays depends on its id, text and
@@ -153,10 +158,12 @@ def sample_mixture(documents: DataFrame, columns: dict[str, Column], tokens: Col
     """
     targets = targets or {}
     keys = {f"mixing {name}": _key(column, targets.get(name)) for name, column in columns.items()}
-    rates = sampling_rates(documents, keys, tokens, {f"mixing {name}": given for name, given in targets.items()})
+    rates = sampling_rates(documents, keys, tokens, {f"mixing {name}": given for name, given in targets.items()}, keep, copies)
     chance = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 31)) / float(1 << 31)
-    found = documents.withColumns(keys).join(rates.withColumnRenamed("rate", "mixing rate"), list(keys))
+    rate = F.col("mixing rate")
+    times = (F.floor(rate) + (chance < rate - F.floor(rate)).cast("int")).cast("int")
+    found = documents.withColumns(keys).join(rates.withColumnRenamed("rate", "mixing rate"), list(keys)).where(times > 0)
     return (
-        found.where(chance < F.col("mixing rate")).withColumn("sampling_rate", F.col("mixing rate"))
-        .drop("mixing rate", *keys)
+        found.withColumn("sampling_rate", rate).withColumn("mixing copy", F.explode(F.array_repeat(F.lit(0), times)))
+        .drop("mixing copy", "mixing rate", *keys)
     )

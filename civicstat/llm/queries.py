@@ -16,6 +16,10 @@ URL_RULES = [
 ]
 
 
+#: Shares of the tokens in a mixture; other languages share the rest.
+LANGUAGE_SHARES = {"en": 0.5, "fr": 0.2, "de": 0.2}
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
@@ -73,12 +77,13 @@ def topic(text: Column) -> Column:
 
 
 def mixture(documents: DataFrame) -> DataFrame:
-    """Documents sampled towards even weights of source, language and topic.
+    """Half of the documents, sampled to the wanted language shares and towards even sources and topics.
 
     Four bytes of text count as a token.
     """
     by = {"source": F.col("source"), "lang": F.col("lang"), "topic": topic(F.col("text"))}
-    return mixing.sample_mixture(documents, by, F.coalesce(F.octet_length("text"), F.lit(0)) / 4)
+    tokens = F.coalesce(F.octet_length("text"), F.lit(0)) / 4
+    return mixing.sample_mixture(documents, by, tokens, {"lang": LANGUAGE_SHARES})
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -137,6 +137,26 @@ def test_small_values_have_targets_of_their_own(spark, monkeypatch, in_memory):
     assert sum(r.lang == "fr" for r in kept) / len(kept) == pytest.approx(wanted, abs=0.02)
 
 
+def test_tiny_source_changes_little(spark):
+    rows = spark.range(50_000).select(
+        F.col("id").alias("doc_id"), F.lit("x").alias("text"), (F.col("id") % 20).cast("string").alias("source"), F.lit(1).alias("mixed"))
+    tiny = spark.createDataFrame([(-1, "x", "tiny", 1)], rows.schema)
+    before, after = (mixing.sample_mixture(r, {"source": F.col("source")}, F.lit(1)).groupBy("source").count().collect() for r in (rows, rows.union(tiny)))
+    count = lambda found: sum(r["count"] for r in found if r.source != "tiny")
+    assert count(before) == pytest.approx(25_000, rel=0.03)
+    assert count(after) == pytest.approx(count(before), rel=0.01)
+    assert [r["count"] for r in after if r.source == "tiny"][0] in (2, 3, 4)  # wanted more often than it occurs
+
+
+def test_common_phrases_add_no_candidates(spark):
+    rng = random.Random(9)
+    phrase = "which of the following is true"
+    items = [(i, f"{phrase} {prose(rng, 'en', 9)}") for i in range(3000)]
+    texts = [f"{prose(rng, 'de', 5)} {phrase} {prose(rng, 'fr', 5)}" for _ in range(3000)] + [items[5][1]]
+    found = decontamination.contamination(documents(spark, texts), spark.createDataFrame(items, "item_id long, text string"))
+    assert [(r.doc_id, r.item_ids) for r in found.where("contaminated").collect()] == [(3000, ["5"])]
+
+
 def test_preferences(spark):
     # Made-up chat turns.
     hello, yes, no = ("user", "Hello"), ("assistant", "Yes"), ("assistant", "No")
