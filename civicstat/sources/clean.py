@@ -10,12 +10,10 @@ first:
   from the start of its record is odd (a doubled quote counts twice, so it
   never changes the state).  Such a line continues with the next line,
   joined by a newline; an open quote at the end of a file closes there.
-* The quote state is a running parity along each file, computed by
-  :func:`civicstat.operators.running.running_aggregate` in fixed-size
-  chunks so that no task holds a whole file.
+* The quote state is followed block by block, as
+  :mod:`civicstat.sources.blocks` explains, so no line is moved for it.
 * Single-line records (almost all of them) need nothing more.  Only lines
-  of multi-line records are grouped, keyed by the number of odd-quote lines
-  before them halved, which is the same for every line of one record.
+  of multi-line records are grouped, keyed by the line that opens the record.
 
 Records are then split into fields with a JVM regular expression: fields
 are separated by commas outside quotes; a field starting with ``"`` is
@@ -37,7 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicstat.functions.text import jtrim
-from civicstat.operators.running import DEFAULT_CHUNK, running_aggregate
+from civicstat.sources.blocks import DEFAULT_BLOCK, follow_quotes
 from civicstat.sources.complaint_frame import FIELDS, HEADER_PREFIX
 
 # One CSV field, quoted (with doubled quotes and trailing text) or unquoted;
@@ -64,53 +62,47 @@ MIN_FIELDS = 14
 MAX_FIELDS = 16
 
 
-def _quote_parity(text: Column) -> Column:
-    return ((F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))) % 2).cast("int")
+def _odd_quotes(text: Column) -> Column:
+    return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"'), F.lit("")))) % 2 == 1
 
 
-def assemble_records(lines: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+def assemble_records(lines: DataFrame, chunk: int = DEFAULT_BLOCK) -> DataFrame:
     """Rebuild CSV records from physical lines.
 
     Returns ``line_id`` (of the record's first line), ``export_file``,
     ``exported_at``, ``record`` (the lines joined by newlines) and
     ``unclosed`` (the file ended inside a quoted field).  A record never
-    spans two export files.
+    spans two export files.  ``chunk`` bounds the blocks in which lines are read.
     """
     base = lines.select(
         "line_id",
         "export_file",
         "exported_at",
         "line_no",
-        F.regexp_replace("line", r"\r\z", "").alias("text"),
-    ).withColumn("q", _quote_parity(F.col("text")))
+        F.when(F.endswith("line", F.lit("\r")), F.substr("line", F.lit(1), F.length("line") - 1)).otherwise(F.col("line")).alias("text"),
+    ).withColumn("odd", _odd_quotes(F.col("text")))
+    state = follow_quotes(base, chunk).withColumn("still_inside", F.col("inside") != F.col("odd"))
 
-    state = running_aggregate(base, ["export_file"], "line_no", "q", "_before", how="sum", chunk=chunk)
-    state = state.withColumn("open_before", (F.col("_before") % 2).cast("int")).withColumn(
-        "open_after", ((F.col("_before") + F.col("q")) % 2).cast("int")
-    )
-
-    single = state.where((F.col("open_before") == 0) & (F.col("open_after") == 0)).select(
+    single = state.where(~F.col("inside") & ~F.col("still_inside")).select(
         "line_id", "export_file", "exported_at", F.col("text").alias("record"), F.lit(False).alias("unclosed")
     )
 
-    # A multi-line record opens on an odd-quote line and closes on the next
-    # one, with only even-quote lines between, so every line of the record
-    # has the same floor(odd-quote lines before it / 2) within its file.
-    multi = state.where((F.col("open_before") == 1) | (F.col("open_after") == 1)).withColumn(
-        "start_no", F.floor(F.col("_before") / 2)
+    # A multi-line record opens on a line with an odd number of quotes and closes on the next such line.
+    multi = state.where(F.col("inside") | F.col("still_inside")).withColumn(
+        "start_no", F.when(F.col("inside"), F.col("opened")).otherwise(F.col("line_no"))
     )
     grouped = multi.groupBy("export_file", "start_no").agg(
         F.min("line_id").alias("line_id"),
         F.first("exported_at").alias("exported_at"),
         F.sort_array(F.collect_list(F.struct("line_no", "text"))).alias("_parts"),
-        F.max_by("open_after", "line_no").alias("_last_open"),
+        F.max_by("still_inside", "line_no").alias("_last_open"),
     )
     joined = grouped.select(
         "line_id",
         "export_file",
         "exported_at",
         F.array_join(F.transform("_parts", lambda p: p["text"]), "\n").alias("record"),
-        (F.col("_last_open") == 1).alias("unclosed"),
+        F.col("_last_open").alias("unclosed"),
     )
     return single.unionByName(joined)
 
@@ -142,7 +134,7 @@ def normalise_date(c: Column) -> Column:
     return F.when(ok, text).otherwise(F.lit(""))
 
 
-def parsed_records(lines: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+def parsed_records(lines: DataFrame, chunk: int = DEFAULT_BLOCK) -> DataFrame:
     """Every assembled record with its fields, minus headers and empty records.
 
     Columns: ``line_id, export_file, exported_at, record, unclosed,
@@ -183,17 +175,17 @@ def clean_fields(parsed: DataFrame, more: dict[str, int] | None = None) -> DataF
     )
 
 
-def clean_records(lines: DataFrame, chunk: int = DEFAULT_CHUNK, more: dict[str, int] | None = None) -> DataFrame:
+def clean_records(lines: DataFrame, chunk: int = DEFAULT_BLOCK, more: dict[str, int] | None = None) -> DataFrame:
     """Clean complaint records with their file, export time and field count."""
     return clean_fields(parsed_records(lines, chunk), more)
 
 
-def clean_complaint_export(lines: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+def clean_complaint_export(lines: DataFrame, chunk: int = DEFAULT_BLOCK) -> DataFrame:
     """Clean complaint records: one row per CSV record, headers and blanks dropped."""
     return clean_records(lines, chunk).select(*CLEAN_COLUMNS)
 
 
-def quarantine_malformed_records(lines: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+def quarantine_malformed_records(lines: DataFrame, chunk: int = DEFAULT_BLOCK) -> DataFrame:
     """Records that cannot be read as a complete complaint row, with the reason.
 
     ``unclosed_quote`` when the file ends inside a quoted field, else

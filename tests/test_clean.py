@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from civicstat.sources.clean import (
     CLEAN_COLUMNS,
+    assemble_records,
     clean_complaint_export,
     quarantine_malformed_records,
 )
@@ -28,6 +30,22 @@ def test_clean_matches_brute_force(spark, scale, chunk):
     assert got == expected
 
 
+def test_lines_in_any_order_and_files_over_many_tasks(spark):
+    lines = complaint_lines(spark, data_dir("sf0.001"))
+    expected = rows_of(clean_complaint_export(lines))
+    for given in (lines.repartition(5), lines.repartitionByRange(40, "line_id"), lines.orderBy(F.desc("line_id"))):
+        assert rows_of(clean_complaint_export(given)) == expected
+
+
+def test_only_lines_of_multi_line_records_are_moved(spark):
+    lines = complaint_lines(spark, data_dir("sf0.01"))
+    plan = assemble_records(lines)._jdf.queryExecution().executedPlan().toString()
+    assert "complaint_lines" not in plan  # the export was read once, when its blocks were stored
+    single, multi = plan.split("ObjectHashAggregate", 1)
+    assert "hashpartitioning" not in single.split("BroadcastExchange")[0]  # other records pass straight on
+    assert "Filter (NOT (inside" in multi
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_quarantine_matches_brute_force(spark, scale):
     tables = data_dir(scale)
