@@ -136,10 +136,14 @@ def tuple_store_rows(tuples: DataFrame, kind: str) -> DataFrame:
     )
 
 
+def all_store_rows(tuples: DataFrame) -> DataFrame:
+    """Store rows of all four kinds from report tuple lines, with their load order."""
+    return reduce(DataFrame.unionByName, [tuple_store_rows(tuples, kind) for kind in KIND_CELLS])
+
+
 def load_all_kinds(tuples: DataFrame, store: DataFrame) -> DataFrame:
     """The store after loading the tuple lines of all four kinds."""
-    incoming = reduce(DataFrame.unionByName, [tuple_store_rows(tuples, kind) for kind in KIND_CELLS])
-    return upsert_metrics(store, incoming, order="_order")
+    return upsert_metrics(store, all_store_rows(tuples), order="_order")
 
 
 def upsert_metrics(existing: DataFrame, incoming: DataFrame, order: str | None = None) -> DataFrame:

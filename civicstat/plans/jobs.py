@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from civicstat.operators import history, metrics, refresh, reports, versions
 from civicstat.operators.prepare import BUCKET, DROP
 from civicstat.scratch import stored
-from civicstat.sinks.snapshots import read_current, write_snapshot
+from civicstat.sinks.snapshots import read_current, update_by_key, write_snapshot
 from civicstat.sinks.text import read_tuple_text, write_tsv, write_tuples
 from civicstat.sources import clean as C
 from civicstat.sources.text_folders import read_exports, read_report_texts
@@ -176,15 +176,19 @@ def reset_metrics(spark: SparkSession, store_root: str) -> str:
     return publish_store(metrics.empty_store(spark), store_root)
 
 
+def _upsert(incoming: DataFrame, store_root: str) -> str:
+    """Upsert store rows with a load order; only buckets that hold one of their keys are written anew."""
+    return update_by_key(incoming, store_root, "row_key", lambda store, new: metrics.upsert_metrics(store, new, order="_order"))
+
+
 def load_tuples_job(spark: SparkSession, tuples: DataFrame, store_root: str, kind: str) -> str:
     """Upsert the tuple lines of one kind into the current store; new snapshot."""
-    incoming = metrics.tuple_store_rows(tuples, kind)
-    return publish_store(metrics.upsert_metrics(_current_store(spark, store_root), incoming, order="_order"), store_root)
+    return _upsert(metrics.tuple_store_rows(tuples, kind), store_root)
 
 
 def load_report_folder_job(spark: SparkSession, folder: str, store_root: str) -> str:
     """Load a folder of report text, all four kinds, into the current store; new snapshot."""
-    return publish_store(metrics.load_all_kinds(read_report_texts(spark, folder), _current_store(spark, store_root)), store_root)
+    return _upsert(metrics.all_store_rows(read_report_texts(spark, folder)), store_root)
 
 
 def refresh_metrics_job(spark: SparkSession, lines_path: str | DataFrame, store_root: str, run_time: Column | None = None) -> str:
@@ -231,9 +235,8 @@ def merge_export_job(spark: SparkSession, new_lines: DataFrame, table_root: str,
     A file is merged whole; merging it again changes nothing.
     ``first_load`` starts the table from nothing instead of its current snapshot.
     """
-    incoming = C.clean_records(new_lines)
-    current = spark.createDataFrame([], versions.TABLE_SCHEMA) if first_load else read_current(spark, table_root)
-    return write_snapshot(versions.merge_versions(current, incoming), table_root)
+    start = spark.createDataFrame([], versions.TABLE_SCHEMA) if first_load else None
+    return update_by_key(C.clean_records(new_lines), table_root, "complaint_id", versions.merge_versions, start=start)
 
 
 def export_file_audit_job(spark: SparkSession, lines_path: str | DataFrame, out: str) -> DataFrame:

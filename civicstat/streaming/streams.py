@@ -37,7 +37,7 @@ from civicstat.operators.prepare import (
     undated,
     year_text,
 )
-from civicstat.sinks.snapshots import latest_version, read_current, write_snapshot
+from civicstat.sinks.snapshots import latest_version, read_current, update_by_key, write_snapshot
 from civicstat.sources import clean as C
 from civicstat.sources.complaint_frame import COMPLAINT_DATE, TYPE
 
@@ -113,11 +113,7 @@ def start_metrics_refresh(lines: DataFrame, checkpoint: str, store_root: str, on
     totals = _store_keys(lines).groupBy("kind", "key").agg(F.count(F.lit(1)).alias("complaint_count"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        current = read_current(spark, store_root).select(*metrics.STORE_COLUMNS)
-        incoming = refresh.shape_counts(batch, F.current_timestamp())
-        updated = metrics.upsert_metrics(current, incoming)
-        write_snapshot(metrics.sorted_store(updated), store_root)
+        update_by_key(refresh.shape_counts(batch, F.current_timestamp()), store_root, "row_key", metrics.upsert_metrics)
 
     return _run(totals, checkpoint, "update", upsert, once)
 
@@ -135,7 +131,6 @@ def start_complaint_merge(
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         # The batch's records feed two writes; parse them once.
         parsed = C.parsed_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -144,9 +139,7 @@ def start_complaint_merge(
             C.quarantine_parsed(parsed).write.mode("errorifexists").parquet(
                 f"{quarantine_root.rstrip('/')}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
             )
-            incoming = C.clean_fields(parsed)
-            merged = versions.merge_versions(read_current(spark, table_root), incoming)
-            write_snapshot(merged, table_root)
+            update_by_key(C.clean_fields(parsed), table_root, "complaint_id", versions.merge_versions)
         finally:
             parsed.unpersist()
 
