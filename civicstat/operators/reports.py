@@ -149,7 +149,7 @@ def type_trends(lines: DataFrame, policy: str = BUCKET) -> DataFrame:
 
     Under ``bucket`` an undated line has the bare key ``Unknown`` with NULL
     year and type, and a dated line with a malformed date gets
-    ``Unknown#<type>``.
+    ``Unknown#<type>``; keys are unique.
     """
     rows = _prepared(lines, policy, COMPLAINT_DATE)
     if policy == DROP:
@@ -161,15 +161,17 @@ def type_trends(lines: DataFrame, policy: str = BUCKET) -> DataFrame:
             F.concat_ws("#", "year", "complaint_type").alias("trend_key"),
             "complaint_count",
         )
+    year, key = year_text(BUCKET), F.col("trend_key")
     keyed = rows.select(
-        F.when(~undated(), year_text(BUCKET)).alias("year"),
-        F.when(~undated(), f(TYPE)).alias("complaint_type"),
+        F.when(undated(), F.lit(UNKNOWN)).otherwise(F.concat_ws("#", year, f(TYPE))).alias("trend_key"),
+        F.when(~undated(), F.length(year)).alias("year_length"),
     )
-    counted = count_by(keyed, "year", "complaint_type")
-    trend_key = F.when(F.col("year").isNull(), F.lit(UNKNOWN)).otherwise(
-        F.concat_ws("#", "year", "complaint_type")
+    # A '#' in a year can give two pairs one key; they are one row, cut after the shorter year.
+    counted = keyed.groupBy("trend_key").agg(F.count(F.lit(1)).alias("complaint_count"), F.min("year_length").alias("cut"))
+    return counted.select(
+        "trend_key", F.substr(key, F.lit(1), F.col("cut")).alias("year"), F.substr(key, F.col("cut") + 2).alias("complaint_type"),
+        "complaint_count",
     )
-    return counted.select(trend_key.alias("trend_key"), "year", "complaint_type", "complaint_count")
 
 
 def yearly_status_breakdown(lines: DataFrame) -> DataFrame:

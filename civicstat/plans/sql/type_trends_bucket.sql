@@ -11,6 +11,8 @@ WITH s AS (
          CASE WHEN undated THEN NULL ELSE t END AS complaint_type
   FROM k
 )
-SELECT CASE WHEN year IS NULL THEN 'Unknown' ELSE year || '#' || complaint_type END AS trend_key,
-       year, complaint_type, count(*)::BIGINT AS complaint_count
-FROM y GROUP BY year, complaint_type
+, keyed AS (
+  SELECT CASE WHEN year IS NULL THEN 'Unknown' ELSE year || '#' || complaint_type END AS trend_key, length(year) AS cut FROM y
+)
+SELECT trend_key, left(trend_key, min(cut)) AS year, substr(trend_key, min(cut) + 2) AS complaint_type, count(*)::BIGINT AS complaint_count
+FROM keyed GROUP BY trend_key

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from civicstat.operators import reports
 from civicstat.operators.analytics import mean_resolution_days_by_type
 from civicstat.operators.prepare import BUCKET, DROP
+from civicstat.operators.reports import type_trends
 from civicstat.sources.clean import clean_complaint_export, clean_records
 
 HEADER = "COMPLAINT ID,COMPLAINT TYPE,ADDRESS,C3,C4,C5,C6,C7,INSPECTOR,COMPLAINT DATE,C10,C11,RESOLUTION,RESOLVED DATE,C14"
@@ -113,3 +114,10 @@ def test_cleaning(lines):
     per_type = mean_resolution_days_by_type(clean_records(lines, chunk=4))
     total = per_type.agg(F.sum(F.col("avg_days") * F.col("n")), F.sum("n")).first()
     assert (total[0], total[1]) == (16.0, 5)
+
+
+def test_trend_keys_are_unique(spark):
+    texts = ["1,b,,,,,,,,1/1/2021#a", "2,a#b,,,,,,,,1/1/2021", "3,b,,,,,,,,1/1/2020#c", "4"]  # made up for the test
+    lines = spark.createDataFrame([(t,) for t in texts], "line string")
+    found = sorted(map(tuple, type_trends(lines, "bucket").select("trend_key", "year", "complaint_type", "complaint_count").collect()))
+    assert found == [("2020#c#b", "2020#c", "b", 1), ("2021#a#b", "2021", "a#b", 2), ("Unknown", None, None, 1)]
