@@ -79,6 +79,12 @@ def parser() -> argparse.ArgumentParser:
     c.add_argument("--out", required=True)
     c.add_argument("--quarantine", help="also write malformed records here and leave them out")
 
+    g = sub.add_parser("charts", help="write the data of the four charts")
+    origin = g.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--store", help="metrics store root")
+    origin.add_argument("--text", help="folder of CSV export files, counted into a new store first")
+    g.add_argument("--out", required=True)
+
     a = sub.add_parser("audit", help="per-file line summary; prints files with a header count other than 1")
     a.add_argument("--lines", required=True)
     a.add_argument("--out", required=True)
@@ -111,6 +117,10 @@ def main(argv: list[str] | None = None) -> None:
         print(jobs.publish_store(spark.read.parquet(args.metrics), args.store))
     elif args.command == "clean":
         jobs.clean_export_job(spark, args.lines, args.out, args.quarantine)
+    elif args.command == "charts" and args.text:
+        jobs.charts_from_exports_job(spark, args.text, args.out)
+    elif args.command == "charts":
+        jobs.chart_data_job(spark, args.store, args.out)
     elif args.command == "audit":
         for row in jobs.export_file_audit_job(spark, args.lines, args.out).collect():
             print(f"{row.export_file}\t{row.header_lines} header lines")

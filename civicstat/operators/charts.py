@@ -93,3 +93,17 @@ def trend_area_chart_data(metrics: DataFrame) -> DataFrame:
     return cells.select(
         "complaint_type", "year", "complaint_count", F.sum("complaint_count").over(stack).alias("stack_top")
     ).orderBy("complaint_type", "year")
+
+
+def all_charts(metrics: DataFrame) -> dict[str, DataFrame]:
+    """The drawn values of all four charts by name, each with ``series``, ``category`` and ``complaint_count``."""
+
+    def drawn(data: DataFrame, series, category: str) -> DataFrame:
+        return data.select(series.alias("series"), F.col(category).cast("string").alias("category"), "complaint_count")
+
+    return {
+        "TopComplaintTypes": drawn(type_bar_chart_data(metrics), F.lit("Complaints"), "complaint_type"),
+        "ComplaintsPerYear": drawn(yearly_line_chart_data(metrics), F.lit("Complaints"), "year"),
+        "ResolvedVsUnresolved": drawn(status_pie_chart_data(metrics), F.lit(""), "status"),
+        "ComplaintTrends": drawn(trend_area_chart_data(metrics), F.col("complaint_type"), "year"),
+    }

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from civicstat.operators import analytics as A
-from civicstat.operators import approx, graph, history, modeling, versions
+from civicstat.operators import addresses, approx, graph, history, modeling, versions
 from civicstat.scratch import stored
 from civicstat.sources import clean as C
 from civicstat.sources.tables import complaint_lines
@@ -179,3 +179,13 @@ def run_reports_on_clean_export(spark: SparkSession, tables_dir: str) -> DataFra
     """The seven reports on clean records, which are cleaned and stored once."""
     clean = stored(C.clean_complaint_export(complaint_lines(spark, tables_dir)), "clean-complaints")
     return history.all_clean_reports(clean)
+
+
+def misspelt_address_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses that differ only by a slip of the keyboard."""
+    return addresses.misspelt_address_pairs(_latest(spark, tables_dir))
+
+
+def already_open_at_address(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every complaint, how many others were still open at its address."""
+    return addresses.already_open_at_address(_latest(spark, tables_dir))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicstat.operators import history, metrics, refresh, reports, versions
+from civicstat.operators import charts, history, metrics, refresh, reports, versions
 from civicstat.operators.prepare import BUCKET, DROP
 from civicstat.scratch import stored
 from civicstat.sinks.snapshots import read_current, update_by_key, write_snapshot
@@ -205,6 +205,20 @@ def refresh_metrics_from_clean_job(
     return publish_store(refresh.refresh_metrics_from_clean(clean, store, run_time), store_root)
 
 
+def chart_data_job(spark: SparkSession, store_root: str, out: str) -> None:
+    """Write the values of the four charts of the current store, each as a table of its own under ``out``."""
+    for name, data in charts.all_charts(_current_store(spark, store_root)).items():
+        data.write.mode("errorifexists").parquet(f"{out.rstrip('/')}/{name}")
+
+
+def charts_from_exports_job(spark: SparkSession, folder: str, out: str) -> None:
+    """From a folder of CSV export files to the data of all charts, by way of a new store at ``<out>/store``."""
+    store_root = f"{out.rstrip('/')}/store"
+    reset_metrics(spark, store_root)
+    refresh_metrics_from_clean_job(spark, read_exports(spark, folder), store_root)
+    chart_data_job(spark, store_root, f"{out.rstrip('/')}/charts")
+
+
 REPORT_JOBS = {
     "year": complaints_per_year_bucket_job,
     "type": complaint_types_bucket_job,

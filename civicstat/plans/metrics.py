@@ -5,9 +5,13 @@ new snapshot is done by :mod:`civicstat.plans.jobs`.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civicstat.operators import charts, metrics, refresh
+from civicstat.scratch import stored
 from civicstat.sources.clean import clean_records
 from civicstat.sources.tables import complaint_lines, metrics_snapshot, report_tuples
 
@@ -85,3 +89,11 @@ def status_pie_chart_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trend_area_chart_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return charts.trend_area_chart_data(_store(spark, tables_dir))
+
+
+def charts_from_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The values of all four charts, from a new store that is filled from the clean export."""
+    clean = clean_records(complaint_lines(spark, tables_dir))
+    store = stored(refresh.refresh_metrics_from_clean(clean, metrics.empty_store(spark)), "new-store")
+    drawn = [data.select(F.lit(name).alias("chart"), "*") for name, data in charts.all_charts(store).items()]
+    return reduce(DataFrame.unionByName, drawn)
