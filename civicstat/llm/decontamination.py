@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from civicstat.llm.columns import unused
 from civicstat.llm.words import folded, words
 from civicstat.scratch import stored
 
@@ -154,5 +155,6 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10)
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The documents, unchanged, that hold no item window."""
-    found = scan(documents, benchmark, window)[1].select(F.col("row_key").alias("_found")).distinct()
-    return documents.join(found, _row_key("doc_id") == F.col("_found"), "left_anti")
+    name, = unused(documents, "found")
+    found = scan(documents, benchmark, window)[1].select(F.col("row_key").alias(name)).distinct()
+    return documents.join(found, _row_key("doc_id") == F.col(name), "left_anti")

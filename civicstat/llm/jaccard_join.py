@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicstat.llm.batches import slices
+from civicstat.llm.columns import unused
 from civicstat.llm.shingles import shingle_sets
 from civicstat.operators.components import connected_components
 from civicstat.scratch import stored
@@ -308,15 +309,16 @@ def one_per_component(documents: DataFrame, size: int = 5, percent: int = 80) ->
     Of rows with the same id and text one stays.  Documents without words all stay.
     """
     found = stored(near_duplicates(documents, size, percent), "shingle-components")
+    key, chosen_key, rows_of = unused(documents, "key", "kept", "rows")
     filled = found.where(F.col("n_shingles") > 0)
     chosen = filled.groupBy("component").agg(
-        F.min_by("row_key", F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("_kept")
+        F.min_by("row_key", F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias(chosen_key)
     )
-    rows = filled.groupBy("row_key").agg(F.count(F.lit(1)).alias("_rows"))
-    kept = chosen.join(rows, F.col("_kept") == F.col("row_key")).select("_kept", "_rows").unionByName(
-        found.where(F.col("n_shingles") == 0).select(F.col("row_key").alias("_kept"), F.lit(1).cast("long").alias("_rows")).distinct()
+    rows = filled.groupBy("row_key").agg(F.count(F.lit(1)).alias(rows_of))
+    kept = chosen.join(rows, F.col(chosen_key) == F.col("row_key")).select(chosen_key, rows_of).unionByName(
+        found.where(F.col("n_shingles") == 0).select(F.col("row_key").alias(chosen_key), F.lit(1).cast("long").alias(rows_of)).distinct()
     )
-    joined = documents.withColumn("_key", F.xxhash64("doc_id", "text")).join(kept, F.col("_key") == F.col("_kept"))
-    once = joined.where(F.col("_rows") == 1)
-    repeated = joined.where(F.col("_rows") > 1).dropDuplicates(["_key"])
+    joined = documents.withColumn(key, F.xxhash64("doc_id", "text")).join(kept, F.col(key) == F.col(chosen_key))
+    once = joined.where(F.col(rows_of) == 1)
+    repeated = joined.where(F.col(rows_of) > 1).dropDuplicates([key])
     return once.unionByName(repeated).select(*documents.columns)

@@ -3,6 +3,9 @@
 Chosen and rejected conversations mostly begin with the same turns.  These are
 rendered once, as the prompt; what follows on each side becomes a completion in
 segments, of which only the assistant's words count for training.
+
+Turns are set apart by markers such as ``<|user|>`` and ``<|end|>``.  A turn that
+holds ``<|`` itself gets ``<||`` in its place, so no text can pass for a turn.
 """
 
 from __future__ import annotations
@@ -16,7 +19,8 @@ TURNS = "array<struct<role:string,text:string>>"
 def segments(turns: Column, trained: str) -> Column:
     """Rendered turns as ``(text, trained)``; markers that end a trained turn are trained too."""
     def one(turn: Column) -> Column:
-        role, text = F.coalesce(turn["role"], F.lit("")), F.coalesce(turn["text"], F.lit(""))
+        plain = lambda value: F.replace(F.coalesce(value, F.lit("")), F.lit("<|"), F.lit("<||"))
+        role, text = plain(turn["role"]), plain(turn["text"])
         return F.array(
             F.struct(F.concat(F.lit("<|"), role, F.lit("|>\n")).alias("text"), F.lit(False).alias("trained")),
             F.struct(F.concat(text, F.lit("<|end|>\n")).alias("text"), (role == trained).alias("trained")),

@@ -51,7 +51,7 @@ def test_components_equal_those_of_all_pairs(spark, size, percent):
 
 
 def test_one_document_of_each_component_stays(spark):
-    frame = documents(spark, ["a b c d e f", "x y", "A B C d e f", "", None]).withColumnRenamed("n_chars", "node")
+    frame = documents(spark, ["a b c d e f", "x y", "A B C d e f", "", None]).withColumnRenamed("n_chars", "node").withColumn("kept", F.lit(0)).withColumn("_kept", F.lit(0))
     kept = jaccard_join.one_per_component(frame.union(frame))
     assert kept.columns == frame.columns
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 3, 3, 4, 4]
