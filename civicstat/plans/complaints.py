@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from civicstat.operators import analytics as A
-from civicstat.operators import addresses, approx, graph, history, modeling, versions
+from civicstat.operators import addresses, approx, graph, history, modeling, nearest, versions
 from civicstat.scratch import stored
 from civicstat.sources import clean as C
 from civicstat.sources.tables import complaint_lines
@@ -153,11 +153,20 @@ def complaint_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.complaint_history(_clean(spark, tables_dir))
 
 
-def complaint_hotspot_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Complaints per map cell, and how far each neighbourhood stands out."""
+def _latest_with_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     position = {"latitude": 14, "longitude": 15}
     clean = C.clean_records(complaint_lines(spark, tables_dir), more=position)
-    return history.complaint_hotspot_cells(versions.latest_complaint_versions(clean, tuple(position)))
+    return versions.latest_complaint_versions(clean, tuple(position))
+
+
+def complaint_hotspot_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complaints per map cell, and how far each neighbourhood stands out."""
+    return history.complaint_hotspot_cells(_latest_with_position(spark, tables_dir))
+
+
+def nearest_resolved_complaints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every open complaint, the three nearest resolved ones of its type."""
+    return nearest.nearest_resolved_complaints(_latest_with_position(spark, tables_dir))
 
 
 def monthly_open_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
