@@ -1,32 +1,34 @@
 """Licences named in texts, found by positional indexes of their rarest words.
 
-A licence is known by short notices and by its own text and file headers.
+A licence is known by short notices and by its own text and file headers.  How
+many texts hold each licence word gives its inverse document frequency.
 
-Short notices: a notice has a key phrase inside it.  From every text
-only the words that occur in notices are kept, with their places.  How many
-texts hold each of these words gives its inverse document frequency; each
-phrase is looked up by its rarest word.  Where that word stands, all other words
-of the phrase must stand at their relative places.  The share of the notice's
-words found around the phrase is the score.
+Short notices: a notice has a key phrase inside it, which is looked up by its
+rarest word.  Where that word stands, all other words of the phrase must stand at
+their relative places.  The share of the notice's words found around the phrase is
+the score.
 
-Licence texts and headers: every run of ``PASSAGE`` words is looked up, so parts
-of a licence and edited copies are found too.  A passage that several licences
-have in common names none of them.
+Licence texts and headers: the rarest word of every few words is indexed with its
+place.  Where two neighbouring ones stand in a text as far apart as in a licence,
+the licence is laid over the text at that place.  It counts if a key phrase stands
+there word for word, which no other licence has, and nearly all words around it
+agree.  So parts of a licence and edited copies are found too.
 
 Only built-in DataFrame functions are used.
 """
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import reduce
 from importlib.resources import files
-from operator import add, and_
+from operator import add, and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicstat.llm.decontamination import scan
 from civicstat.llm.words import words
 from civicstat.scratch import stored
 
@@ -56,8 +58,12 @@ LICENCES = [
 
 #: Words in a passage: as many as it takes from "GNU" to the version in the header of a file under the GPL.
 PASSAGE = 14
-_GNU = "{} general public license as published by the free software foundation {} of the license"
-#: File headers and full names by label; those shorter than a passage must stand as a whole.
+#: How many words of a passage must agree, and how many of them in a row are a key phrase.
+AGREEING, KEY = 12, 6
+#: A passage holds two whole stretches of this many words, so two indexed words or more.
+STRETCH = 5
+_GNU = "{} general public license as published by the free software foundation {} of the license or at your option any later version"
+#: File headers and full names by label.  Their first passage, or all of them if shorter, is the key phrase.
 HEADERS = [
     *[(label, _GNU.format(name, f"{either}version {version}"))
       for label, name, version in [
@@ -81,43 +87,144 @@ def licence_texts() -> list[tuple[str, str]]:
     return [(label, x.read_text("utf-8")) for x in whole for label in x.name.removesuffix(".txt").split(",")] + HEADERS
 
 
-def passages_found(documents: DataFrame, texts: list[tuple[str, str]]) -> DataFrame:
-    """Per document with a passage of one licence only: row_key, the labels and the largest share of a text's passages."""
+@dataclass(frozen=True)
+class Template:
+    """A licence text with the places of its key phrases, which are ``width`` words long."""
+
+    label: str
+    words: list[str]
+    keys: set[int]
+    width: int
+    agreeing: int  # words that must agree in a passage around a key phrase
+
+
+def templates(texts: list[tuple[str, str]]) -> list[Template]:
+    """The texts that have a key phrase of their own; a phrase of several labels is none."""
+    split = [(label, re.findall("[0-9a-z]+", text.lower())) for label, text in texts]
+    holders = defaultdict(set)
+    for label, parts in split:
+        for i in range(len(parts) - KEY + 1):
+            holders[tuple(parts[i : i + KEY])].add(label)
+    found = []
+    for label, parts in split:
+        if len(parts) <= 2 * PASSAGE:
+            found.append(Template(label, parts, {0}, min(len(parts), PASSAGE), 0))
+        else:
+            own = {i for i in range(len(parts) - KEY + 1) if holders[tuple(parts[i : i + KEY])] == {label}}
+            found.append(Template(label, parts, own, KEY, AGREEING))
+    return [x for x in found if x.keys and x.width]
+
+
+def rarest_words(known: list[Template], often: dict[str, int]) -> set[str]:
+    """The rarest words, as many as it takes to have one in each stretch of the templates.
+
+    Words that equally many texts hold go by how often the templates have them.
+    """
+    stretches, places = [], defaultdict(list)
+    for template in known:
+        step = max(1, min(STRETCH, len(template.words) // 2))
+        for i in range(0, len(template.words), step):
+            for word in template.words[i : i + step]:
+                places[word].append(len(stretches))
+            stretches.append(False)
+    rarest = set()
+    for word in sorted(places, key=lambda w: (often.get(w, 0), len(places[w]), w)):
+        if not all(stretches[i] for i in places[word]):
+            rarest.add(word)
+            for i in places[word]:
+                stretches[i] = True
+    return rarest
+
+
+def document_frequency(documents: DataFrame, wanted: set[str]) -> dict[str, int]:
+    """How many documents hold each wanted word; no more rows than wanted words reach the driver."""
+    held = documents.select(F.explode(F.array_distinct(words(F.lower("text")))).alias("word"))
+    return dict(held.where(F.col("word").isin(sorted(wanted))).groupBy("word").count().collect())
+
+
+def _neighbours(rare: str) -> Column:
+    """Each indexed word with the next one; the last has none."""
+    after = F.slice(rare, 2, F.greatest(F.size(rare), F.lit(1)))
+    return F.inline(F.arrays_zip(F.col(rare).alias("one"), after.alias("next")))
+
+
+def _pairs(table: DataFrame, keys: list[str], place: str) -> DataFrame:
+    """``(keys, pair, place)``: neighbouring indexed words and how far they are apart, as one hash."""
+    apart = F.col("next.place") - F.col("one.place")
+    return table.select(*keys, _neighbours("rare")).where(F.col("next").isNotNull()).select(
+        *keys, F.xxhash64("one.word", "next.word", apart).alias("pair"), F.col("one.place").alias(place)
+    )
+
+
+def texts_found(documents: DataFrame, kept: DataFrame, known: list[Template], rarest: set[str]) -> DataFrame:
+    """Per document with a key phrase of a template: row_key, the labels and the largest share of key phrases found."""
     spark = documents.sparkSession
-    items = stored(spark.createDataFrame([(i, *x) for i, x in enumerate(texts)], "item_id int, label string, text string"), "licence-texts")
-    n_words = F.size(words(F.col("text")))
-    known = items.select("item_id", "label", F.greatest(n_words - (PASSAGE - 1), F.lit(1)).alias("passages"))
-    found = stored(scan(documents, items, PASSAGE)[1].distinct().join(known, "item_id"), "licence-passages")
-    own = (
-        found.groupBy("row_key", "start", "length").agg(F.min("label").alias("label"), F.max("label").alias("last"))
-        .where(F.col("label") == F.col("last")).select("row_key", "label").distinct()
+    rows = [
+        (i, x.label, x.words, [p in x.keys for p in range(len(x.words))], len(x.keys), x.width, x.agreeing,
+         [(p, w) for p, w in enumerate(x.words) if w in rarest])
+        for i, x in enumerate(known)
+    ]
+    schema = (
+        "item int, label string, template array<string>, is_key array<boolean>, keys int, width int, agreeing int, "
+        "rare array<struct<place:int,word:string>>"
+    )
+    items = stored(spark.createDataFrame(rows, schema), "licence-templates")
+    # Where a template would lie in a document: its first word at ``shift``.
+    laid = _pairs(kept, ["row_key"], "place").join(_pairs(items, ["item"], "at"), "pair")
+    laid = laid.groupBy("row_key", "item", (F.col("place") - F.col("at")).alias("shift")).agg(
+        (F.min("at") - PASSAGE).alias("first"), (F.max("at") + PASSAGE).alias("last")
     )
-    shares = found.groupBy("row_key", "label", "item_id").agg(F.least(F.count(F.lit(1)) / F.max("passages"), F.lit(1.0)).alias("share"))
+    laid = stored(laid, "licence-places").join(items.drop("rare"), "item").withColumns({
+        "first": F.greatest("first", F.lit(0)), "last": F.least("last", F.size("template") - 1),
+    })
+    # Only texts with such a place are split again, and once each.
+    texts = documents.select(_row_key().alias("row_key"), "text").join(laid.select("row_key").distinct(), "row_key", "left_semi")
+    texts = texts.distinct().select("row_key", words(F.lower("text")).alias("words"))
+
+    # For each word of the template from ``first`` to ``last``, whether it stands in the text.
+    same = F.transform(
+        F.sequence("first", "last"), lambda i: F.coalesce(F.get("words", i + F.col("shift")) == F.get("template", i), F.lit(False))
+    )
+
+    def standing(same: Column) -> Column:
+        """How many key phrases stand word for word within a passage that agrees."""
+        def stands(i: Column) -> Column:
+            at = i - F.col("first") + 1
+            whole = ~F.array_contains(F.slice(same, at, F.col("width")), F.lit(False))
+            passages = [F.slice(same, F.greatest(at - back, F.lit(1)), PASSAGE) for back in (0, (PASSAGE - KEY) // 2, PASSAGE - KEY)]
+            agree = reduce(or_, [F.size(F.array_remove(x, False)) >= F.col("agreeing") for x in passages])
+            return F.when(F.get("is_key", i) & F.get(same, at - 1), F.when(whole, agree).otherwise(False)).otherwise(False)
+
+        return F.size(F.filter(F.sequence("first", "last"), stands))
+
+    # The lambda's argument holds what agrees, so that it is worked out once.
+    count = F.transform(F.array(same), standing)[0]
+    found = texts.join(laid, "row_key").select("row_key", "label", (count / F.col("keys")).alias("share")).where(F.col("share") > 0)
     return stored(
-        own.join(shares, ["row_key", "label"]).groupBy("row_key")
-        .agg(F.collect_set("label").alias("passage_labels"), F.max("share").alias("passage_share")),
-        "licence-labels",
+        found.groupBy("row_key").agg(F.collect_set("label").alias("text_labels"), F.max("share").alias("text_share")), "licence-labels"
     )
 
 
-def licence_words(documents: DataFrame, licences: list[Licence]) -> DataFrame:
-    """Per document: id, a hash of id and text, number of words, and the licence words with their places."""
-    known = sorted({w for x in licences for w in x.notice.split()})
+def _row_key() -> Column:
+    """Names a document by its id and text, so rows that repeat an id stay apart."""
+    return F.xxhash64("doc_id", "text")
+
+
+def licence_words(documents: DataFrame, noticed: set[str], rarest: set[str]) -> DataFrame:
+    """Per document: id, row_key, number of words, and the words of notices and of the index with their places."""
+
+    def placed(all_: Column, wanted: set[str]) -> Column:
+        each = F.transform(all_, lambda w, i: F.when(w.isin(sorted(wanted)), F.struct(i.alias("place"), w.alias("word"))))
+        return F.array_compact(each)
 
     def found(all_: Column) -> Column:
-        places = F.filter(F.sequence(F.lit(1), F.size(all_)), lambda i: F.element_at(all_, i).isin(known))
         return F.struct(
-            F.size(all_).cast("long").alias("n_words"),
-            F.when(F.size(all_) == 0, F.array().cast("array<struct<place:int,word:string>>")).otherwise(
-                F.transform(places, lambda i: F.struct((i - 1).alias("place"), F.element_at(all_, i).alias("word")))
-            ).alias("found"),
+            F.size(all_).cast("long").alias("n_words"), placed(all_, noticed).alias("found"), placed(all_, rarest).alias("rare")
         )
 
     # The lambda's argument holds the words, so that they are split once per text.
     once = F.transform(F.array(words(F.lower("text"))), found)[0]
-    return documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), once.alias("x")).select(
-        "doc_id", "row_key", "x.n_words", "x.found"
-    )
+    return documents.select("doc_id", _row_key().alias("row_key"), once.alias("x")).select("doc_id", "row_key", "x.*")
 
 
 def _stand(found: Column, start: Column, expected: list[str]) -> list[Column]:
@@ -145,7 +252,7 @@ def notice_share(found: Column, licence: Licence, starts: Column) -> Column:
 
 def scan_licences(documents: DataFrame, licences: list[Licence] = LICENCES,
                   texts: list[tuple[str, str]] | None = None) -> DataFrame:
-    """Per document: the licences it names or holds a passage of.
+    """Per document: the licences it names or holds a part of.
 
     Returns doc_id, n_words, starts (of the key phrases of ``counted`` licences,
     words numbered from 0), counted_labels (of those phrases), labels (both
@@ -153,14 +260,13 @@ def scan_licences(documents: DataFrame, licences: list[Licence] = LICENCES,
     that was found, or 0.  Null and empty texts name none.  ``texts`` are labels
     with licence texts, by default those of ``licence_texts``.
     """
-    kept = stored(licence_words(documents, licences), "licence-words")
-    # A row for each word of the notices at most.
-    often = dict(
-        kept.select(F.explode(F.array_distinct(F.transform("found", lambda x: x["word"]))).alias("word"))
-        .groupBy("word").count().collect()
-    )
+    known = templates(licence_texts() if texts is None else texts)
+    noticed = {w for x in licences for w in x.notice.split()}
+    often = document_frequency(documents, noticed.union(*[x.words for x in known]))
+    rarest = rarest_words(known, often)
+    kept = stored(licence_words(documents, noticed, rarest), "licence-words")
     names = [f"starts_{k}" for k in range(len(licences))]
-    held = passages_found(documents, licence_texts() if texts is None else texts)
+    held = texts_found(documents, kept, known, rarest)
     placed = kept.join(held, "row_key", "left").select("*", *[phrase_starts(F.col("found"), x, often).alias(n) for n, x in zip(names, licences, strict=True)])
 
     def labels(chosen: list[Licence], more: Column) -> Column:
@@ -172,6 +278,6 @@ def scan_licences(documents: DataFrame, licences: list[Licence] = LICENCES,
     return placed.select(
         "doc_id", "n_words",
         F.array_sort(F.concat(*[F.col(n) for n, x in zip(names, licences, strict=True) if x.counted])).alias("starts"),
-        labels(counted, none).alias("counted_labels"), labels(licences, F.coalesce("passage_labels", none)).alias("labels"),
-        F.greatest("passage_share", *[notice_share(F.col("found"), x, F.col(n)) for n, x in zip(names, licences, strict=True)]).alias("score"),
+        labels(counted, none).alias("counted_labels"), labels(licences, F.coalesce("text_labels", none)).alias("labels"),
+        F.greatest("text_share", *[notice_share(F.col("found"), x, F.col(n)) for n, x in zip(names, licences, strict=True)]).alias("score"),
     )

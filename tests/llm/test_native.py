@@ -85,6 +85,26 @@ def test_licence_texts_and_headers(spark):
     assert rows[0].score == 1.0 and 0 < rows[1].score < 0.1
 
 
+def test_licence_texts_with_every_tenth_word_changed(spark):
+    whole = [(label, text) for label, text in licences.licence_texts() if len(text) > 1000 and label not in ("gpl-3", "agpl")]
+    changed = [" ".join("zzz" if i % 10 == 7 else w for i, w in enumerate(plain_words(text))) for _, text in whole]
+    rows = {r.doc_id: r.labels for r in licences.scan_licences(documents(spark, changed)).collect()}
+    assert all(label in rows[i] for i, (label, _) in enumerate(whole))
+    shuffled = [" ".join(random.Random(3).sample(plain_words(text), len(plain_words(text)))) for _, text in whole]
+    assert {tuple(r.labels) for r in licences.scan_licences(documents(spark, shuffled), licences=licences.LICENCES[:3]).collect()} == {()}
+
+
+def test_places_of_phrases_equal_a_plain_search(spark):
+    rng = random.Random(10)
+    parts = ["under", "the", "MIT", "license", "Apache", "version", "2", "cc", "by", "nc", "by-nc", "under the mit license", "İ", "\u212a"]
+    texts = [" ".join(rng.choices(parts, k=rng.randint(0, 300))) for _ in range(200)] + ODD
+    counted = [x.phrase.split() for x in licences.LICENCES if x.counted]
+    for r in licences.scan_licences(documents(spark, texts)).collect():
+        found = plain_words(texts[r.doc_id])
+        assert r.n_words == len(found)
+        assert r.starts == sorted(i for p in counted for i in range(len(found)) if found[i : i + len(p)] == p)
+
+
 def test_url_rules(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("a.b", "/x", "block")]
     urls = {
