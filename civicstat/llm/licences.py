@@ -174,9 +174,7 @@ def texts_found(documents: DataFrame, kept: DataFrame, known: list[Template], ra
     laid = laid.groupBy("row_key", "item", (F.col("place") - F.col("at")).alias("shift")).agg(
         (F.min("at") - PASSAGE).alias("first"), (F.max("at") + PASSAGE).alias("last")
     )
-    laid = stored(laid, "licence-places").join(items.drop("rare"), "item").withColumns({
-        "first": F.greatest("first", F.lit(0)), "last": F.least("last", F.size("template") - 1),
-    })
+    laid = stored(laid, "licence-places")
     # Only texts with such a place are split again, and once each.
     texts = documents.select(_row_key().alias("row_key"), "text").join(laid.select("row_key").distinct(), "row_key", "left_semi")
     texts = texts.distinct().select("row_key", words(F.lower("text")).alias("words"))
@@ -199,7 +197,9 @@ def texts_found(documents: DataFrame, kept: DataFrame, known: list[Template], ra
 
     # The lambda's argument holds what agrees, so that it is worked out once.
     count = F.transform(F.array(same), standing)[0]
-    found = texts.join(laid, "row_key").select("row_key", "label", (count / F.col("keys")).alias("share")).where(F.col("share") > 0)
+    inside = {"first": F.greatest("first", F.lit(0)), "last": F.least("last", F.size("template") - 1)}
+    placed = texts.join(laid, "row_key").join(items.drop("rare"), "item").withColumns(inside)
+    found = placed.select("row_key", "label", (count / F.col("keys")).alias("share")).where(F.col("share") > 0)
     return stored(
         found.groupBy("row_key").agg(F.collect_set("label").alias("text_labels"), F.max("share").alias("text_share")), "licence-labels"
     )
