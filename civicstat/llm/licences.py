@@ -123,7 +123,7 @@ def rarest_words(known: list[Template], often: dict[str, int]) -> set[str]:
     stretches, places = [], defaultdict(list)
     for template in known:
         step = max(1, min(STRETCH, len(template.words) // 2))
-        for i in range(0, len(template.words), step):
+        for i in range(0, len(template.words) - step + 1, step):  # whole stretches only
             for word in template.words[i : i + step]:
                 places[word].append(len(stretches))
             stretches.append(False)
@@ -149,9 +149,12 @@ def _neighbours(rare: str) -> Column:
 
 
 def _pairs(table: DataFrame, keys: list[str], place: str) -> DataFrame:
-    """``(keys, pair, place)``: neighbouring indexed words and how far they are apart, as one hash."""
+    """``(keys, pair, place)``: different neighbouring indexed words and how far they are apart, as one hash.
+
+    A word and its own repetition are no pair, or texts that repeat a common word would all be looked at.
+    """
     apart = F.col("next.place") - F.col("one.place")
-    return table.select(*keys, _neighbours("rare")).where(F.col("next").isNotNull()).select(
+    return table.select(*keys, _neighbours("rare")).where(F.col("one.word") != F.col("next.word")).select(
         *keys, F.xxhash64("one.word", "next.word", apart).alias("pair"), F.col("one.place").alias(place)
     )
 
