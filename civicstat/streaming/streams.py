@@ -44,9 +44,17 @@ from civicstat.sources.complaint_frame import COMPLAINT_DATE, TYPE
 LINES_SCHEMA = "line_id bigint, export_file string, exported_at timestamp, line_no bigint, line string"
 
 
-def read_export_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Export lines as a stream, files taken in arrival order."""
-    return spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+def read_export_stream(
+    spark: SparkSession, landing: str, files_per_batch: int | None = None, bytes_per_batch: int = 256 << 20
+) -> DataFrame:
+    """Export lines as a stream, files taken in arrival order.
+
+    A batch takes the files that have arrived, up to ``bytes_per_batch`` and one at
+    least, so many small files that wait together are not a batch each.
+    ``files_per_batch`` limits their number instead.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", bytes_per_batch)
+    return spark.readStream.schema(LINES_SCHEMA).option(*limit).parquet(landing)
 
 
 def _put_totals(batch: DataFrame, root: str, keys: list[str], total: str) -> None:
