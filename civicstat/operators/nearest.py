@@ -1,7 +1,8 @@
 """The nearest resolved complaints of the same type, for every open complaint.
 
-The map is cut into cells, and a position is compared with those in its own and
-the eight cells around it.  It is done once it has enough neighbours that are
+The map is cut into cells, small enough that none is crowded with resolved
+complaints of a type, and a position is compared with those in its own and the
+eight cells around it.  It is done once it has enough neighbours that are
 nearer than anything outside these cells can be; the others go on with larger
 cells.  Few positions are left for the last round, which takes the whole type.
 
@@ -19,8 +20,14 @@ from civicstat.operators.history import PLAIN_DECIMAL
 from civicstat.scratch import stored
 
 EARTH = 6_371_000.0
-#: Sizes of the cells in degrees, from about 200 metres on.
-CELLS = (0.002, 0.016, 0.128, 1.0, 8.0)
+#: Size of the first cells in degrees, about 200 metres, where they are not crowded, and of the last ones.
+FIRST, LAST = 0.002, 8.0
+#: By how much cells grow or shrink; a lonely position then meets few others when it goes on with larger cells.
+STEP = 4
+#: Most resolved complaints of a type in one of the first cells.
+CROWD = 16
+#: About how many of the positions to compare, each once for every cell around it, go to one task.
+SHARE = 50_000
 PLACE = ("type_key", "lat", "lon")
 
 
@@ -41,6 +48,24 @@ def _placed(latest: DataFrame) -> DataFrame:
     return rows.where(F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180)).withColumns({n: F.col(n) + 0.0 for n in ("lat", "lon")})
 
 
+def cell_sizes(resolved: DataFrame) -> list[float]:
+    """Sizes of the cells to search, beginning with the largest ones that are not crowded.
+
+    The busier the map, the smaller they are, so a position is compared with as
+    many others in a large table as in a small one.
+    """
+    first = FIRST
+    while first > 1e-6:
+        cells = resolved.groupBy("type_key", F.floor(F.col("there_lat") / first), F.floor(F.col("there_lon") / first)).count()
+        if (cells.agg(F.max("count")).first()[0] or 0) <= CROWD:
+            break
+        first /= STEP
+    sizes = [first]
+    while sizes[-1] < LAST:
+        sizes.append(sizes[-1] * STEP)
+    return sizes
+
+
 def nearest_resolved_complaints(latest: DataFrame, nearest: int = 3) -> DataFrame:
     """``complaint_id, rank, resolved_id, distance_m, resolution``, for up to ``nearest`` resolved complaints each.
 
@@ -59,7 +84,7 @@ def nearest_resolved_complaints(latest: DataFrame, nearest: int = 3) -> DataFram
 
     by_distance = Window.partitionBy(*PLACE).orderBy("distance_m", "resolved_id")
     done = []
-    for size in (*CELLS, None):
+    for size in (*cell_sizes(resolved), None):
         here, there, keys = left, resolved, ["type_key"]
         if size:
             cell = lambda name, size=size: F.floor(F.col(name) / size)
@@ -68,8 +93,11 @@ def nearest_resolved_complaints(latest: DataFrame, nearest: int = 3) -> DataFram
             there = resolved.withColumns({"row": cell("there_lat"), "column": cell("there_lon")})
             keys += ["row", "column"]
         metres = distance(F.col("lat"), F.col("lon"), F.col("there_lat"), F.col("there_lon"))
+        # Every position meets several others, so tasks are dealt by positions, not by the size of the tables.
+        tasks = max(placed.sparkSession.sparkContext.defaultParallelism, left.count() * 9 // SHARE)
+        here, there = here.repartition(tasks, *keys), there.repartition(tasks, *keys)
         found = (
-            here.join(there, keys).withColumn("distance_m", metres).withColumn("rank", F.row_number().over(by_distance))
+            here.join(there.hint("merge"), keys).withColumn("distance_m", metres).withColumn("rank", F.row_number().over(by_distance))
             .where(F.col("rank") <= nearest).select(*PLACE, "rank", "resolved_id", "distance_m", "resolution")
         )
         if not size:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicstat.operators.analytics import address_key
-from civicstat.operators.nearest import nearest_resolved_complaints
+from civicstat.operators.nearest import CROWD, FIRST, cell_sizes, nearest_resolved_complaints
 from civicstat.operators.versions import latest_complaint_versions
 from civicstat.sources.clean import clean_records
 from civicstat.sources.tables import complaint_lines
@@ -57,3 +57,12 @@ def test_crowded_lonely_and_far_places(spark):
     places = [town() for _ in range(250)] + [("41.8", "-87.6")] * 60 + [("0", "-0.0"), ("0", "179.999"), ("0", "-179.999"), ("89.9", "10"), ("89.9", "-170"), ("91", "0"), ("x", "1"), ("", "")]
     cases = [(f"c{i:03d}", rng.choice(["Dust", " dust", "Noise", "Rare"][: 3 if i else 4]), *p, rng.choice(["", "done"])) for i, p in enumerate(places)]
     check(spark.createDataFrame(cases, "complaint_id string, complaint_type string, latitude string, longitude string, resolution string"))
+
+
+def test_cells_shrink_where_the_map_is_busy(spark):
+    place = "'dust' type_key, 40 + id % 60 * 0.00003 there_lat, -83 - floor(id / 60) * 0.00003 there_lon"
+    busy = spark.range(3600).selectExpr(*place.split(", "))
+    sizes = cell_sizes(busy)
+    first = busy.groupBy(F.floor(F.col("there_lat") / sizes[0]), F.floor(F.col("there_lon") / sizes[0])).count()
+    assert first.agg(F.max("count")).first()[0] <= CROWD
+    assert cell_sizes(busy.limit(CROWD))[0] == FIRST
