@@ -26,7 +26,7 @@ from functools import reduce
 from importlib.resources import files
 from operator import add, and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstat.llm.words import words
@@ -142,26 +142,23 @@ def document_frequency(documents: DataFrame, wanted: set[str]) -> dict[str, int]
     return dict(held.where(F.col("word").isin(sorted(wanted))).groupBy("word").count().collect())
 
 
-def _neighbours(rare: str) -> Column:
-    """Each indexed word with the next one; the last has none."""
-    after = F.slice(rare, 2, F.greatest(F.size(rare), F.lit(1)))
-    return F.inline(F.arrays_zip(F.col(rare).alias("one"), after.alias("next")))
-
-
-def _pairs(table: DataFrame, keys: list[str], place: str) -> DataFrame:
-    """``(keys, pair, place)``: different neighbouring indexed words and how far they are apart, as one hash.
+def _pairs(rare: str, wanted: list[int] | None = None) -> Column:
+    """``(place, pair)`` of different neighbouring indexed words: both and how far they are apart, as one hash.
 
     A word and its own repetition are no pair, or texts that repeat a common word would all be looked at.
     """
-    apart = F.col("next.place") - F.col("one.place")
-    return table.select(*keys, _neighbours("rare")).where(F.col("one.word") != F.col("next.word")).select(
-        *keys, F.xxhash64("one.word", "next.word", apart).alias("pair"), F.col("one.place").alias(place)
-    )
 
+    def pair(one: Column, after: Column) -> Column:
+        found = F.struct(one["place"].alias("place"), F.xxhash64(one["word"], after["word"], after["place"] - one["place"]).alias("pair"))
+        return F.when(one["word"] != after["word"], found)  # the last word has none after it
 
-def texts_found(documents: DataFrame, kept: DataFrame, known: list[Template], rarest: set[str]) -> DataFrame:
-    """Per document with a key phrase of a template: row_key, the labels and the largest share of key phrases found."""
-    spark = documents.sparkSession
+    after = F.slice(rare, 2, F.greatest(F.size(rare), F.lit(1)))
+    pairs = F.array_compact(F.zip_with(rare, after, pair))
+    return pairs if wanted is None else F.filter(pairs, lambda x: x["pair"].isin(wanted))
+
+
+def template_items(spark: SparkSession, known: list[Template], rarest: set[str]) -> DataFrame:
+    """The templates as a table, each with the pairs of its indexed words."""
     rows = [
         (i, x.label, x.words, [p in x.keys for p in range(len(x.words))], len(x.keys), x.width, x.agreeing,
          [(p, w) for p, w in enumerate(x.words) if w in rarest])
@@ -171,20 +168,24 @@ def texts_found(documents: DataFrame, kept: DataFrame, known: list[Template], ra
         "item int, label string, template array<string>, is_key array<boolean>, keys int, width int, agreeing int, "
         "rare array<struct<place:int,word:string>>"
     )
-    items = stored(spark.createDataFrame(rows, schema), "licence-templates")
+    return stored(spark.createDataFrame(rows, schema).withColumn("pairs", _pairs("rare")).drop("rare"), "licence-templates")
+
+
+def texts_found(kept: DataFrame, items: DataFrame) -> DataFrame:
+    """Per document with a key phrase of a template: row_key, the labels and the largest share of key phrases found."""
     # Where a template would lie in a document: its first word at ``shift``.
-    laid = _pairs(kept, ["row_key"], "place").join(_pairs(items, ["item"], "at"), "pair")
+    held = kept.where(F.size("pairs") > 0)
+    laid = held.select("row_key", F.inline("pairs")).join(items.select("item", F.inline("pairs").alias("at", "pair")), "pair")
     laid = laid.groupBy("row_key", "item", (F.col("place") - F.col("at")).alias("shift")).agg(
         (F.min("at") - PASSAGE).alias("first"), (F.max("at") + PASSAGE).alias("last")
     )
     laid = stored(laid, "licence-places")
-    # Only texts with such a place are split again, and once each.
-    texts = documents.select(_row_key().alias("row_key"), "text").join(laid.select("row_key").distinct(), "row_key", "left_semi")
-    texts = texts.distinct().select("row_key", words(F.lower("text")).alias("words"))
+    texts = held.select("row_key", "passage", "passage_start").distinct()
 
     # For each word of the template from ``first`` to ``last``, whether it stands in the text.
+    into = F.col("shift") - F.col("passage_start")
     same = F.transform(
-        F.sequence("first", "last"), lambda i: F.coalesce(F.get("words", i + F.col("shift")) == F.get("template", i), F.lit(False))
+        F.sequence("first", "last"), lambda i: F.coalesce(F.get("passage", i + into) == F.get("template", i), F.lit(False))
     )
 
     def standing(same: Column) -> Column:
@@ -201,7 +202,7 @@ def texts_found(documents: DataFrame, kept: DataFrame, known: list[Template], ra
     # The lambda's argument holds what agrees, so that it is worked out once.
     count = F.transform(F.array(same), standing)[0]
     inside = {"first": F.greatest("first", F.lit(0)), "last": F.least("last", F.size("template") - 1)}
-    placed = texts.join(laid, "row_key").join(items.drop("rare"), "item").withColumns(inside)
+    placed = texts.join(laid, "row_key").join(items.drop("pairs"), "item").withColumns(inside)
     found = placed.select("row_key", "label", (count / F.col("keys")).alias("share")).where(F.col("share") > 0)
     return stored(
         found.groupBy("row_key").agg(F.collect_set("label").alias("text_labels"), F.max("share").alias("text_share")), "licence-labels"
@@ -213,8 +214,12 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def licence_words(documents: DataFrame, noticed: set[str], rarest: set[str]) -> DataFrame:
-    """Per document: id, row_key, number of words, and the words of notices and of the index with their places."""
+def licence_words(documents: DataFrame, noticed: set[str], rarest: set[str], pairs: list[int]) -> DataFrame:
+    """Per document: id, row_key, number of words, the words of notices with their places, and where ``pairs`` stand.
+
+    The passage that reaches from the first of these pairs to the last, with the
+    words around them, is kept too, so that no text is read or moved again.
+    """
 
     def placed(all_: Column, wanted: set[str]) -> Column:
         each = F.transform(all_, lambda w, i: F.when(w.isin(sorted(wanted)), F.struct(i.alias("place"), w.alias("word"))))
@@ -222,12 +227,19 @@ def licence_words(documents: DataFrame, noticed: set[str], rarest: set[str]) ->
 
     def found(all_: Column) -> Column:
         return F.struct(
-            F.size(all_).cast("long").alias("n_words"), placed(all_, noticed).alias("found"), placed(all_, rarest).alias("rare")
+            F.size(all_).cast("long").alias("n_words"), placed(all_, noticed).alias("found"), placed(all_, rarest).alias("rare"),
+            all_.alias("words"),
         )
 
     # The lambda's argument holds the words, so that they are split once per text.
     once = F.transform(F.array(words(F.lower("text"))), found)[0]
-    return documents.select("doc_id", _row_key().alias("row_key"), once.alias("x")).select("doc_id", "row_key", "x.*")
+    split = documents.select("doc_id", _row_key().alias("row_key"), once.alias("x")).select("doc_id", "row_key", "x.*")
+    paired = split.withColumn("pairs", _pairs("rare", pairs)).drop("rare")
+    # Pairs are in the order of their places.
+    start = F.greatest(F.get("pairs", F.lit(0))["place"] - PASSAGE, F.lit(0))
+    end = F.get("pairs", F.size("pairs") - 1)["place"] + PASSAGE
+    passage = F.when(F.size("pairs") > 0, F.slice("words", start + 1, end - start + 1))
+    return paired.withColumns({"passage_start": start, "passage": passage}).drop("words")
 
 
 def _stand(found: Column, start: Column, expected: list[str]) -> list[Column]:
@@ -267,9 +279,11 @@ def scan_licences(documents: DataFrame, licences: list[Licence] = LICENCES,
     noticed = {w for x in licences for w in x.notice.split()}
     often = document_frequency(documents, noticed.union(*[x.words for x in known]))
     rarest = rarest_words(known, often)
-    kept = stored(licence_words(documents, noticed, rarest), "licence-words")
+    items = template_items(documents.sparkSession, known, rarest)
+    pairs = [x.pair for x in items.select(F.explode("pairs.pair").alias("pair")).distinct().collect()]
+    kept = stored(licence_words(documents, noticed, rarest, pairs), "licence-words")
     names = [f"starts_{k}" for k in range(len(licences))]
-    held = texts_found(documents, kept, known, rarest)
+    held = texts_found(kept, items)
     placed = kept.join(held, "row_key", "left").select("*", *[phrase_starts(F.col("found"), x, often).alias(n) for n, x in zip(names, licences, strict=True)])
 
     def labels(chosen: list[Licence], more: Column) -> Column:

@@ -94,6 +94,17 @@ def test_licence_texts_with_every_tenth_word_changed(spark):
     assert {tuple(r.labels) for r in licences.scan_licences(documents(spark, shuffled), licences=licences.LICENCES[:3]).collect()} == {()}
 
 
+def test_licence_texts_are_verified_without_moving_whole_texts(spark, monkeypatch):
+    frames, stored = {}, licences.stored
+    monkeypatch.setattr(licences, "stored", lambda frame, name: frames.setdefault(name, stored(frame, name)))
+    header = "GNU General Public License as published by the Free Software Foundation, either version 3"
+    texts = [f"{'before ' * 5000}{header}{' after' * 5000}", "before " * 5000]
+    rows = {r.doc_id: r for r in licences.scan_licences(documents(spark, texts)).collect()}
+    assert (rows[0].labels, rows[1].labels) == (["gpl-3"], [])
+    kept = {r.doc_id: r.passage for r in frames["licence-words"].collect()}
+    assert set(plain_words(header)) <= set(kept[0]) and len(kept[0]) < 60 and kept[1] is None
+
+
 def test_places_of_phrases_equal_a_plain_search(spark):
     rng = random.Random(10)
     parts = ["under", "the", "MIT", "license", "Apache", "version", "2", "cc", "by", "nc", "by-nc", "under the mit license", "İ", "\u212a"]
