@@ -72,6 +72,22 @@ def _run(query_df: DataFrame, checkpoint: str, mode: str, handler, once: bool) -
     return writer.start()
 
 
+def _run_totals(totals: DataFrame, checkpoint: str, mode: str, handler, once: bool) -> StreamingQuery:
+    """Run a stream of totals with one partition for each core, if the session has more.
+
+    Every batch writes the state of every partition, also of those without a new
+    total, and what crosses the network is one row for each key and task.  A stream
+    keeps the number of partitions it was first started with.
+    """
+    spark, name = totals.sparkSession, "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, min(int(before), spark.sparkContext.defaultParallelism))
+    try:
+        return _run(totals, checkpoint, mode, handler, once)
+    finally:
+        spark.conf.set(name, before)
+
+
 # --- complaints per year, 'Unknown' policy --------------------------------
 
 def yearly_keys(lines: DataFrame) -> DataFrame:
@@ -123,7 +139,7 @@ def start_metrics_refresh(lines: DataFrame, checkpoint: str, store_root: str, on
     def upsert(batch: DataFrame, batch_id: int) -> None:
         update_by_key(refresh.shape_counts(batch, F.current_timestamp()), store_root, "row_key", metrics.upsert_metrics)
 
-    return _run(totals, checkpoint, "update", upsert, once)
+    return _run_totals(totals, checkpoint, "update", upsert, once)
 
 
 # --- latest complaint versions --------------------------------------------
