@@ -102,7 +102,7 @@ def start_yearly_counts(lines: DataFrame, checkpoint: str, out_root: str, once:
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_snapshot(batch, out_root)
 
-    return _run(counts, checkpoint, "complete", publish, once)
+    return _run_totals(counts, checkpoint, "complete", publish, once)
 
 
 # --- metrics store ---------------------------------------------------------
