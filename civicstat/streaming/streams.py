@@ -37,7 +37,7 @@ from civicstat.operators.prepare import (
     undated,
     year_text,
 )
-from civicstat.sinks.snapshots import latest_version, read_current, update_by_key, write_snapshot
+from civicstat.sinks.snapshots import latest_version, snapshot_path, update_by_key, write_snapshot
 from civicstat.sources import clean as C
 from civicstat.sources.complaint_frame import COMPLAINT_DATE, TYPE
 
@@ -59,9 +59,11 @@ def read_export_stream(
 
 def _put_totals(batch: DataFrame, root: str, keys: list[str], total: str) -> None:
     """Publish the table under ``root`` with the totals of ``batch`` in place of its own."""
-    if latest_version(batch.sparkSession, root) is not None:
-        current = read_current(batch.sparkSession, root)
-        both = current.select(*batch.columns, F.lit(0).alias("_new")).unionByName(batch.withColumn("_new", F.lit(1)))
+    version = latest_version(batch.sparkSession, root)
+    if version is not None:
+        # With the schema given, no job has to look for it.
+        current = batch.sparkSession.read.schema(batch.schema).parquet(snapshot_path(root, version))
+        both = current.withColumn("_new", F.lit(0)).unionByName(batch.withColumn("_new", F.lit(1)))
         batch = both.groupBy(*keys).agg(F.max_by(total, "_new").alias(total))
     write_snapshot(batch, root)
 
@@ -198,7 +200,7 @@ def start_type_counts_by_export_day(lines: DataFrame, checkpoint: str, out_root:
     def upsert(batch: DataFrame, batch_id: int) -> None:
         _put_totals(batch, out_root, ["window_start", "complaint_type"], "complaint_count")
 
-    return _run(counts, checkpoint, "update", upsert, once)
+    return _run_totals(counts, checkpoint, "update", upsert, once)
 
 
 # --- daily counts by complaint date with a lateness watermark -------------
