@@ -215,8 +215,9 @@ def start_daily_complaints(
     dropped as late.  A complaint dated after the day of its export is mistyped;
     it is left out, or it would make all later records late.
     """
-    rows = drop_headers(split_lines(lines), BUCKET)
-    day = F.unix_date(lenient_date(f(COMPLAINT_DATE)))
+    # Exploding the one field keeps the filter on its day from splitting the line again for every part of the date.
+    rows = drop_headers(split_lines(lines), BUCKET).select("exported_at", F.explode(F.array(f(COMPLAINT_DATE))).alias("date"))
+    day = F.unix_date(lenient_date("date"))
     dated = rows.select("exported_at", day.alias("day")).where(F.col("day") * 86_400 <= F.unix_seconds("exported_at"))
     daily = (
         dated.select(F.timestamp_seconds(F.col("day") * 86_400).alias("complaint_ts"))
@@ -229,4 +230,4 @@ def start_daily_complaints(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         _put_totals(batch, out_root, ["complaint_day"], "complaint_count")
 
-    return _run(daily, checkpoint, "update", upsert, once)
+    return _run_totals(daily, checkpoint, "update", upsert, once)
